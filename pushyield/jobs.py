@@ -14,8 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pushyield.config import DEFAULT_AS_OF, AsOfRange, RunConfig, to_date
+from pushyield.operators import reports
 from pushyield.operators.keys import CELL
 from pushyield.plans.allocation_plan import AllocationPlan
+from pushyield.sources.tables import load_tables
 
 DateLike = dt.date | str
 
@@ -48,3 +50,243 @@ def trend_slopes(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_
 def allocation(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
     """Recommended traffic split per segment (the flagship job)."""
     return _plan(spark, folder, as_of).allocation.drop("as_of")
+
+
+def _window_plan(spark, folder, as_of, **cfg_changes) -> AllocationPlan:
+    return _plan(spark, folder, as_of, **cfg_changes)
+
+
+# prepared facts and rollups ---------------------------------------------------
+def revenue_prepared(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Typed, normalized, labelled window revenue that feeds the allocation."""
+    return _plan(spark, folder, as_of).revenue_prepared
+
+
+def delivery_prepared(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Typed, normalized window deliveries with business day, age and bucket."""
+    return _plan(spark, folder, as_of).delivery_prepared.select(
+        "timeslice", "business_date", "country", "market", "advertiser", "platform", "age_days", "age_bucket",
+        "receives", "clicks")
+
+
+def revenue_rollup(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Window revenue per day, country, advertiser, age bucket and platform."""
+    return _plan(spark, folder, as_of).revenue_daily
+
+
+def delivery_rollup_period(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Window deliveries per country, advertiser, bucket, platform, floor-flagged."""
+    return _plan(spark, folder, as_of).delivery_period.drop("as_of")
+
+
+def delivery_rollup_daily(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Deliveries per business day and group, flagged by the daily floor."""
+    from pushyield.operators.rollups import passes_floor
+    p = _plan(spark, folder, as_of)
+    return p.delivery_daily.withColumn("passes_floor", passes_floor("receives", p.cfg))
+
+
+def volume_floor_rejects(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Delivery groups the volume floor removes, with the revenue that stays."""
+    p = _plan(spark, folder, as_of)
+    return reports.volume_floor_rejects(p.delivery_period, p.revenue_daily, p.runs, p.cfg).drop("as_of")
+
+
+def rpm_band_rejects(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Cells and cell-days the RPM band drops, with the reason."""
+    p = _plan(spark, folder, as_of)
+    return reports.rpm_band_rejects(p.cells, p.daily_series, p.cfg).drop("as_of")
+
+
+def revenue_delivery_orphans(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Cells with revenue but no counted deliveries, or the reverse."""
+    return reports.revenue_delivery_orphans(_plan(spark, folder, as_of).cells).drop("as_of")
+
+
+# legacy readings --------------------------------------------------------------
+def period_rpm_deduped(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Period RPM under the legacy duplicate-collapsing union."""
+    return _plan(spark, folder, as_of).period_deduped.drop("as_of")
+
+
+def daily_rpm_pooled(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Daily RPM under the legacy trend filter (pooled networks)."""
+    return _plan(spark, folder, as_of).daily_pooled.drop("as_of")
+
+
+SHORT_ALLOCATION = ["market", "advertiser", "age_bucket", "platform", "rpm", "share", "slope",
+                    "alloc_by_slope", "alloc_by_rpm"]
+
+
+def allocation_as_written(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Allocation reproducing the legacy job's union and trend readings."""
+    return _plan(spark, folder, as_of).allocation_as_written.select(*SHORT_ALLOCATION)
+
+
+def allocation_null_slope(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Allocation where cells without a trend get no score."""
+    return _plan(spark, folder, as_of).allocation_null_slope.drop("as_of")
+
+
+def allocation_short_window(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF,
+                            days: int = 7) -> DataFrame:
+    """Allocation over a shorter trailing window (7 days by default)."""
+    return _plan(spark, folder, as_of, days=days).allocation.select(*SHORT_ALLOCATION)
+
+
+def market_allocation_subset(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF,
+                             markets: tuple[str, ...] = ("US",)) -> DataFrame:
+    """Allocation rows of the chosen markets only."""
+    alloc = _plan(spark, folder, as_of).allocation
+    return alloc.where(alloc["market"].isin(list(markets))).select(*SHORT_ALLOCATION)
+
+
+# trend views ------------------------------------------------------------------
+def trend_fit_stats(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Full straight-line fit of each cell's daily RPM."""
+    return _plan(spark, folder, as_of).fit.drop("as_of")
+
+
+def rpm_trend_forecast(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF,
+                       horizon: int = 7) -> DataFrame:
+    """Next-week daily RPM per cell from the fitted trend line."""
+    from pushyield.operators.trend import trend_forecast
+    p = _plan(spark, folder, as_of)
+    return trend_forecast(p.fit, p.cfg, horizon).drop("as_of")
+
+
+def daily_rpm_change(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Day-over-day change of each trend cell's daily RPM."""
+    return reports.daily_rpm_change(_plan(spark, folder, as_of).daily).drop("as_of")
+
+
+# allocation views ---------------------------------------------------------------
+def slope_share(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Each cell's share of its segment's summed slope."""
+    from pushyield.operators.allocate import slope_share as share
+    return share(_plan(spark, folder, as_of).allocation).drop("as_of")
+
+
+def segment_concentration(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Advertiser count, leader and Herfindahl index of each segment."""
+    from pushyield.operators.allocate import segment_concentration as conc
+    return conc(_plan(spark, folder, as_of).allocation).drop("as_of")
+
+
+def dense_allocation_grid(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Every advertiser x bucket x platform seen in a market, with metrics."""
+    return reports.dense_grid(_plan(spark, folder, as_of).allocation).drop("as_of")
+
+
+def allocation_change(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Each cell's allocation for as_of next to the previous day's, in one plan."""
+    curr = to_date(as_of)
+    prev = curr - dt.timedelta(days=1)
+    p = _plan(spark, folder, curr)
+    both = p.for_runs(AsOfRange(prev, curr))
+    return reports.allocation_change(both.allocation, prev, curr)
+
+
+# drill-downs --------------------------------------------------------------------
+def advertiser_market_rpm(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Window RPM per market and advertiser."""
+    p = _plan(spark, folder, as_of)
+    return reports.advertiser_market_rpm(p.cells, p.cfg).drop("as_of")
+
+
+def age_bucket_rpm(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Window RPM per market and user-age bucket."""
+    p = _plan(spark, folder, as_of)
+    return reports.age_bucket_rpm(p.cells, p.cfg).drop("as_of")
+
+
+def segment_rpm(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Traffic-weighted RPM of each segment next to its plain RPM sum."""
+    p = _plan(spark, folder, as_of)
+    return reports.segment_rpm(p.period, p.cfg).drop("as_of")
+
+
+def rpm_rollup_totals(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Window revenue, receives and RPM at every drill-down level."""
+    p = _plan(spark, folder, as_of)
+    return reports.rpm_rollup_totals(p.cells, p.cfg).drop("as_of")
+
+
+def top_cells_by_revenue(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+    """The k highest-earning cells of each market."""
+    return reports.top_cells_by_revenue(_plan(spark, folder, as_of).cells, k).drop("as_of")
+
+
+def click_through_by_cell(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Click-through rate per cell from floored deliveries."""
+    p = _plan(spark, folder, as_of)
+    return reports.click_through_by_cell(p.delivery_period, p.cfg).drop("as_of")
+
+
+def other_market_breakdown(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Countries that make up the catch-all market."""
+    p = _plan(spark, folder, as_of)
+    return reports.other_market_breakdown(p.revenue_daily, p.delivery_period, p.runs, p.cfg).drop("as_of")
+
+
+def floor_sensitivity(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF,
+                      floors: tuple[int, ...] = (0, 100, 250, 500, 1000, 2500)) -> DataFrame:
+    """Cells and revenue the period RPM keeps under several volume floors."""
+    p = _plan(spark, folder, as_of)
+    return reports.floor_sensitivity(p.revenue_daily, p.delivery_period, p.runs, p.cfg, floors).drop("as_of")
+
+
+def platform_mix(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Share of each market's window deliveries by platform."""
+    return reports.platform_mix(_plan(spark, folder, as_of).delivery_prepared)
+
+
+def cohort_age_profile(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Spread of each advertiser's window deliveries over age buckets."""
+    return reports.cohort_age_profile(_plan(spark, folder, as_of).delivery_prepared)
+
+
+def hourly_delivery_profile(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Deliveries by hour of the business day per market."""
+    p = _plan(spark, folder, as_of)
+    return reports.hourly_delivery_profile(p.delivery_prepared, p.cfg)
+
+
+def cohort_age_curve(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Deliveries and clicks by exact cohort age in days per market."""
+    p = _plan(spark, folder, as_of)
+    return reports.cohort_age_curve(p.delivery_prepared, p.lookups)
+
+
+def widget_revenue_ranking(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF,
+                           k: int = 20) -> DataFrame:
+    """Top-earning placements of each paying network in the window."""
+    return reports.widget_revenue_ranking(_plan(spark, folder, as_of).revenue_prepared, k)
+
+
+def unmatched_widgets(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Window revenue whose placement finds no age bucket."""
+    p = _plan(spark, folder, as_of)
+    return reports.unmatched_widgets(p.revenue_prepared, p.tables.widget_buckets)
+
+
+def unbucketed_delivery(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Window deliveries without an age bucket, by advertiser and cause."""
+    return reports.unbucketed_delivery(_plan(spark, folder, as_of).delivery_prepared)
+
+
+def period_rpm_as_loaded(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF,
+                         cutoff: dt.datetime | str | None = None) -> DataFrame:
+    """Period RPM from only the rows loaded by ``cutoff`` (as_of 06:00)."""
+    from pyspark.sql import functions as F
+
+    from pushyield.sources.tables import Tables
+    run_day = to_date(as_of)
+    cut = dt.datetime.combine(run_day, dt.time(6)) if cutoff is None else (
+        cutoff if isinstance(cutoff, dt.datetime) else dt.datetime.fromisoformat(str(cutoff)))
+    base = load_tables(spark, folder)
+    cut_lit = F.lit(cut).cast("timestamp_ntz")
+    seen = Tables(revenue=base.revenue.where(F.col("loaded_at") <= cut_lit),
+                  delivery=base.delivery.where(F.col("ingested_at") <= cut_lit),
+                  widget_buckets=base.widget_buckets, age_ranges=base.age_ranges)
+    return AllocationPlan(seen, RunConfig(as_of=run_day)).period.drop("as_of")
