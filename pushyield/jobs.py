@@ -10,13 +10,17 @@ work folder (``spark.checkpoint.dir``) unless given ``out``.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pushyield.config import DEFAULT_AS_OF, AsOfRange, RunConfig, to_date
-from pushyield.operators import reports
+from pushyield.operators import approx, quality, reports
 from pushyield.operators.keys import CELL
 from pushyield.plans.allocation_plan import AllocationPlan
+from pushyield.session import run_folder
+from pushyield.sources import sinks
 from pushyield.sources.tables import load_tables
 
 DateLike = dt.date | str
@@ -290,3 +294,134 @@ def period_rpm_as_loaded(spark: SparkSession, folder: str, as_of: DateLike = DEF
                   delivery=base.delivery.where(F.col("ingested_at") <= cut_lit),
                   widget_buckets=base.widget_buckets, age_ranges=base.age_ranges)
     return AllocationPlan(seen, RunConfig(as_of=run_day)).period.drop("as_of")
+
+
+# whole-table quality reports ------------------------------------------------------
+def market_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily push revenue, deliveries, clicks and RPM per market, all dates."""
+    t = load_tables(spark, folder)
+    return quality.market_daily_summary(t.revenue, t.delivery, RunConfig())
+
+
+def rolling_period_rpm(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing 14-day RPM per cell for every day of the data."""
+    from pushyield.config import AsOfRange
+    t = load_tables(spark, folder)
+    cfg = RunConfig()
+    bounds = t.revenue.select(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    t_bounds = t.delivery.select(F.min("timeslice").alias("lo"), F.max("timeslice").alias("hi")).first()
+    first = min(d for d in (bounds["lo"], (t_bounds["lo"] + dt.timedelta(hours=cfg.offset_hours)).date()) if d)
+    last = max(d for d in (bounds["hi"], (t_bounds["hi"] + dt.timedelta(hours=cfg.offset_hours)).date()) if d)
+    plan = AllocationPlan(t, cfg.with_(days=(last - first).days + 1),
+                          AsOfRange.single(last + dt.timedelta(days=1)))
+    return quality.rolling_period_rpm(plan.revenue_prepared, plan.delivery_prepared, cfg, days=cfg.days)
+
+
+def text_variant_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw spellings that input normalization changes, with row counts."""
+    t = load_tables(spark, folder)
+    return quality.text_variant_audit(t.revenue, t.delivery, RunConfig())
+
+
+def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact repeated rows per table and day."""
+    t = load_tables(spark, folder)
+    return quality.duplicate_rows_report(t.revenue, t.delivery)
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue lines reported again with a different amount."""
+    return quality.revenue_restatements(load_tables(spark, folder).revenue)
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """How late rows load after the period they describe, per day."""
+    t = load_tables(spark, folder)
+    return quality.late_arrivals(t.revenue, t.delivery)
+
+
+def lookup_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every problem of the two age-bucket lookups; no rows means valid."""
+    from pushyield.operators.lookups import lookup_violations
+    t = load_tables(spark, folder)
+    return lookup_violations(t.widget_buckets, t.age_ranges)
+
+
+def _quarantine(spark: SparkSession, folder: str, out: str | None, table: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    clean, bad = quality.split_revenue(t.revenue) if table == "revenue" else quality.split_delivery(t.delivery)
+    out = out or run_folder(spark, f"{table}_quarantine")
+    sinks.write_table(clean, os.path.join(out, f"{table}_clean"))
+    sinks.write_table(bad, os.path.join(out, f"{table}_quarantine"))
+    return spark.read.parquet(os.path.join(out, f"{table}_quarantine"))
+
+
+def revenue_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Split revenue into clean and quarantined tables; return the quarantine."""
+    return _quarantine(spark, folder, out, "revenue")
+
+
+def delivery_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Split delivery into clean and quarantined tables; return the quarantine."""
+    return _quarantine(spark, folder, out, "delivery")
+
+
+# approximate statistics ---------------------------------------------------------
+def approx_rpm_quantiles(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Approximate median, p90 and p99 of daily cell RPM per market."""
+    return approx.rpm_quantiles(_plan(spark, folder, as_of).daily_series).drop("as_of")
+
+
+def approx_distinct_widgets(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct earning placements per network and day."""
+    return approx.distinct_widgets(load_tables(spark, folder).revenue, RunConfig())
+
+
+def approx_row_receives_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of receives per delivery row by market and platform."""
+    return approx.row_receives_quantiles(load_tables(spark, folder).delivery, RunConfig())
+
+
+def sampled_rpm_estimate(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF,
+                         fraction: float = 0.1, seed: int = 17) -> DataFrame:
+    """Period RPM per market estimated from a sample of both facts."""
+    p = _plan(spark, folder, as_of)
+    return approx.sampled_rpm(p.revenue_prepared, p.delivery_prepared, p.cfg, fraction, seed)
+
+
+# written outputs --------------------------------------------------------------------
+def allocation_report_csv(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF,
+                          out: str | None = None) -> DataFrame:
+    """Write the per-market allocation report CSVs and read them back."""
+    path = os.path.join(out or run_folder(spark, "allocation_report"), "allocation_report")
+    sinks.write_allocation_report(_plan(spark, folder, as_of).allocation.drop("as_of"), path)
+    return sinks.read_allocation_report(spark, path)
+
+
+def daily_series_csv(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF,
+                     out: str | None = None) -> DataFrame:
+    """Write the per-market daily series CSVs and read them back."""
+    path = os.path.join(out or run_folder(spark, "daily_series"), "daily_series")
+    sinks.write_daily_series(_plan(spark, folder, as_of).daily.drop("as_of"), path)
+    return sinks.read_daily_series(spark, path)
+
+
+def market_json_documents(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF,
+                          out: str | None = None) -> DataFrame:
+    """Write one nested JSON document per market and read them back."""
+    from pushyield.operators.documents import market_documents
+    p = _plan(spark, folder, as_of)
+    path = os.path.join(out or run_folder(spark, "market_documents"), "market_documents")
+    sinks.write_documents(market_documents(p.allocation, p.cfg).drop("as_of"), path)
+    return sinks.read_documents(spark, path)
+
+
+def combined_json_document(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF,
+                           out: str | None = None) -> DataFrame:
+    """Write the five market documents as one JSON array and read it back."""
+    from pushyield.operators.documents import combined_document, market_documents
+    p = _plan(spark, folder, as_of)
+    path = os.path.join(out or run_folder(spark, "combined_document"), "combined_document")
+    docs = market_documents(p.allocation, p.cfg)
+    sinks.write_combined(combined_document(docs, p.cfg).drop("as_of"), path)
+    return sinks.read_combined(spark, path)

@@ -269,7 +269,10 @@ def allocation_change(allocation_two_days: DataFrame, prev_as_of, curr_as_of) ->
                          status.alias("status"))
 
 
-def dense_grid(allocation: DataFrame) -> DataFrame:
+GRID_METRICS = ("rpm", "share", "slope", "alloc_by_slope", "alloc_by_rpm")
+
+
+def dense_grid(allocation: DataFrame, metrics: Sequence[str] = GRID_METRICS) -> DataFrame:
     """Every advertiser x bucket x platform seen within a market (NULL a
     value), with the allocation where the cell has one.  The product is
     formed by equi-joins on the market, so it is exactly the output."""
@@ -278,8 +281,6 @@ def dense_grid(allocation: DataFrame) -> DataFrame:
     bkt = allocation.select(*keys, "age_bucket").distinct()
     plt = allocation.select(*keys, "platform").distinct()
     grid = adv.join(bkt, keys).join(plt, keys)
-    data = allocation.select("as_of", *CELL, "rpm", "share", "slope", "alloc_by_slope", "alloc_by_rpm",
-                             F.lit(True).alias("has_data"))
+    data = allocation.select("as_of", *CELL, *metrics, F.lit(True).alias("has_data"))
     joined = null_safe_join(grid, data, ["as_of", *CELL])
-    return joined.select("as_of", *CELL, F.coalesce("has_data", F.lit(False)).alias("has_data"),
-                         "rpm", "share", "slope", "alloc_by_slope", "alloc_by_rpm")
+    return joined.select("as_of", *CELL, F.coalesce("has_data", F.lit(False)).alias("has_data"), *metrics)
