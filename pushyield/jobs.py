@@ -425,3 +425,63 @@ def combined_json_document(spark: SparkSession, folder: str, as_of: DateLike = D
     docs = market_documents(p.allocation, p.cfg)
     sinks.write_combined(combined_document(docs, p.cfg).drop("as_of"), path)
     return sinks.read_combined(spark, path)
+
+
+# backfills, merges and incremental tables ---------------------------------------------
+def allocation_history(spark: SparkSession, folder: str, first_as_of: DateLike = "2024-02-15",
+                       last_as_of: DateLike = "2024-04-01", out: str | None = None) -> DataFrame:
+    """Backfill the allocation for every run date in a range into a history
+    table partitioned by as_of, resuming after the last committed date."""
+    from pushyield.plans.history import backfill_history, read_history
+    first, last = to_date(first_as_of), to_date(last_as_of)
+    path = os.path.join(out or run_folder(spark, "allocation_history"), "allocation_history")
+    backfill_history(spark, load_tables(spark, folder), RunConfig(as_of=first), first, last, path)
+    return read_history(spark, path, first, last)
+
+
+def allocation_backtest(spark: SparkSession, folder: str, first_as_of: DateLike = "2024-02-15",
+                        last_as_of: DateLike = "2024-03-31") -> DataFrame:
+    """Recommended versus actual RPM on each run date, per segment."""
+    from pushyield.plans.history import backtest, realized_cells
+    first, last = to_date(first_as_of), to_date(last_as_of)
+    plan = _plan(spark, folder, first).for_runs(AsOfRange(first, last))
+    realized = realized_cells(plan.tables, plan, first, last)
+    return backtest(plan.allocation, realized, plan.cfg)
+
+
+def revenue_latest_merge(spark: SparkSession, folder: str, out: str | None = None,
+                         batch_days: int = 7) -> DataFrame:
+    """Merge revenue loads in load order into a table of current lines."""
+    from pushyield.plans.merges import clock_cutoffs, revenue_line_form, revenue_table
+    source = revenue_line_form(load_tables(spark, folder).revenue)
+    table = revenue_table(spark, os.path.join(out or run_folder(spark, "revenue_latest"), "revenue_latest"))
+    table.catch_up(source, clock_cutoffs(source, "loaded_at", dt.timedelta(days=batch_days)))
+    return table.read().select(*source.columns)
+
+
+def delivery_hourly_merge(spark: SparkSession, folder: str, out: str | None = None,
+                          batch_days: int = 7) -> DataFrame:
+    """Merge delivery rows in load order into a clean hourly table."""
+    from pushyield.plans.merges import delivery_grain_form, delivery_table
+    from pushyield.plans.merges import clock_cutoffs
+    source = delivery_grain_form(load_tables(spark, folder).delivery, RunConfig())
+    table = delivery_table(spark, os.path.join(out or run_folder(spark, "delivery_hourly"), "delivery_hourly"))
+    table.catch_up(source, clock_cutoffs(source, "ingested_at", dt.timedelta(days=batch_days)))
+    return table.read().select(*[c for c in source.columns if c != "slice_day"])
+
+
+def incremental_daily_rpm_refresh(spark: SparkSession, folder: str, out: str | None = None,
+                                  batch_days: int = 7) -> DataFrame:
+    """Keep a daily RPM table current by recomputing only touched days."""
+    from pushyield.operators.lookups import check_lookups
+    from pushyield.plans.incremental import refresh_daily_rpm
+    from pushyield.plans.merges import clock_cutoffs
+    tables = load_tables(spark, folder)
+    lookups = check_lookups(tables.widget_buckets, tables.age_ranges)
+    cfg = RunConfig()
+    path = os.path.join(out or run_folder(spark, "daily_rpm_table"), "daily_rpm")
+    loads = (tables.revenue.select(F.col("loaded_at").alias("t"))
+             .unionByName(tables.delivery.select(F.col("ingested_at").alias("t"))))
+    for cut in clock_cutoffs(loads, "t", dt.timedelta(days=batch_days)):
+        refresh_daily_rpm(spark, tables, lookups, cfg, path, cut)
+    return spark.read.parquet(path).select("date", "market", "advertiser", "age_bucket", "platform", "rpm")
