@@ -25,3 +25,8 @@ def spark():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="pushyield-t-")
+
+
+@pytest.fixture(scope="session")
+def sf01():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -1,21 +1,23 @@
-"""Each job with a DuckDB statement returns the same rows as that statement."""
+"""Each job with a DuckDB statement returns the same rows as that statement,
+on the regular tables and on the tables with nulls and repeated rows."""
+
+import os
 
 import pytest
 
 from pushyield import jobs
 from pushyield.sql import reference_sql
-from tests.compare import data_dir, duckdb_rows, same_rows
+from tests.compare import duckdb_rows, same_rows
 
 CASES = sorted(reference_sql())
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", CASES)
 def test_job_matches_sql(spark, name, sf):
-    folder = data_dir(sf)
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], sf)
     df = getattr(jobs, name)(spark, folder)
     cols, expected = duckdb_rows(reference_sql()[name], folder)
     assert df.columns == cols
-    got = [tuple(r) for r in df.collect()]
-    problem = same_rows(got, expected)
+    problem = same_rows([tuple(r) for r in df.collect()], expected)
     assert problem is None, problem
