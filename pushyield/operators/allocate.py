@@ -27,6 +27,7 @@ ALLOCATION_COLUMNS = ["market", "advertiser", "age_bucket", "platform", "rpm", "
 def allocate(period: DataFrame, slopes: DataFrame, cfg: RunConfig, missing_slope: float | None = 0.0) -> DataFrame:
     """Allocation rows, one per in-band period cell and run date.
 
+    Only the configured trend advertisers take a slope from ``slopes``.
     missing_slope  slope used where the cell has no trend or a NULL one; with
                    None such a cell keeps NULL scores and the segment's other
                    cells are normalized without it.
@@ -35,7 +36,8 @@ def allocate(period: DataFrame, slopes: DataFrame, cfg: RunConfig, missing_slope
     base = F.lit(float(cfg.base))
     joined = null_safe_join(period.select("as_of", *CELL, "rpm"),
                             slopes.select("as_of", *CELL, "slope"), ["as_of", *CELL])
-    slope = F.col("slope") if missing_slope is None else F.coalesce(F.col("slope"), F.lit(float(missing_slope)))
+    trend = F.when(F.col("advertiser").isin(list(cfg.trend_advertisers)), F.col("slope"))
+    slope = trend if missing_slope is None else F.coalesce(trend, F.lit(float(missing_slope)))
     shared = (joined.withColumn("slope", slope.cast("double"))
               .withColumn("share", F.try_divide(F.col("rpm"), F.sum("rpm").over(seg))))
     scored = (shared

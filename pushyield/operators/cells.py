@@ -1,13 +1,21 @@
 """Cells (market, advertiser, age bucket, platform) and their RPM.
 
-Period: window revenue and floored window deliveries per cell, for every
-run date, before and after the accepted RPM band.  Daily: the same per day
-for the trend advertisers, the input of the trend fit.  Both come in the
-standard reading and in the legacy job's readings (duplicate-collapsing
-union; worldwide-pooled trend series) so old outputs can be reconciled.
-
-Revenue and deliveries meet by union and regrouping, never by a join, so
-NULL keys group naturally and a cell with only one side survives.
+Revenue rows and delivery rows are unioned and summed once, per day and
+reported-country group (``day_grain``); one shuffle serves both facts and
+every later step.  From that one aggregate come:
+
+* period cells: the day groups spread over each run's window and summed per
+  country group, where the volume floor drops delivery groups with too few
+  receives (their revenue stays), then summed per cell;
+* daily cells: the same floor applied per day and country group;
+* the legacy readings: the duplicate-collapsing period union and the
+  worldwide-pooled trend series.
+
+Restrictions that depend only on keys (the trend advertisers) are applied as
+projections, not filters, where the shared aggregate feeds several branches:
+a filter on a grouping key would be pushed below the shared shuffle, the
+branches would differ, and Spark would scan the facts once per branch
+instead of reusing one exchange.
 """
 
 from __future__ import annotations
@@ -20,7 +28,7 @@ from pushyield.functions.markets import market_of
 from pushyield.functions.ratios import in_band, rpm
 from pushyield.functions.text import fold
 from pushyield.operators.keys import CELL
-from pushyield.operators.rollups import passes_floor, spread_over_runs
+from pushyield.operators.rollups import KEYS, spread_over_runs
 
 REVENUE_TYPE = "decimal(29,4)"
 
@@ -29,53 +37,81 @@ def known_advertiser(cfg: RunConfig):
     return F.col("advertiser").isNotNull() & (fold("advertiser") != F.lit(cfg.unknown_label.lower()))
 
 
-def _revenue_side(revenue_daily: DataFrame, runs: AsOfRange, cfg: RunConfig) -> DataFrame:
-    spread = spread_over_runs(revenue_daily, "date", runs, cfg.days)
-    return spread.select("as_of", market_of("country", cfg).alias("market"), "advertiser", "age_bucket",
-                         "platform", F.col("revenue").cast(REVENUE_TYPE).alias("revenue"),
-                         F.lit(0).cast("long").alias("receives"), F.lit(0).cast("long").alias("clicks"))
-
-
-def _delivery_side(delivery_period: DataFrame, cfg: RunConfig) -> DataFrame:
-    return delivery_period.where("passes_floor").select(
-        "as_of", market_of("country", cfg).alias("market"), "advertiser", "age_bucket", "platform",
-        F.lit(0).cast(REVENUE_TYPE).alias("revenue"), "receives", "clicks")
-
-
-def _finish(grouped: DataFrame, cfg: RunConfig) -> DataFrame:
-    return (grouped.where(known_advertiser(cfg))
-            .withColumn("rpm", rpm("revenue", "receives", cfg.per))
-            .withColumn("in_band", in_band("rpm", cfg.rpm_lo, cfg.rpm_hi)))
-
-
-def cell_totals(revenue_daily: DataFrame, delivery_period: DataFrame, runs: AsOfRange, cfg: RunConfig) -> DataFrame:
-    """Every cell with revenue or floored delivery, per run date, with its
-    sums, RPM and whether the RPM lies in the accepted band."""
-    rev = _revenue_side(revenue_daily, runs, cfg).withColumn("has_revenue", F.lit(True)) \
-        .withColumn("has_delivery", F.lit(False))
-    dl = _delivery_side(delivery_period, cfg).withColumn("has_revenue", F.lit(False)) \
-        .withColumn("has_delivery", F.lit(True))
-    grouped = (rev.unionByName(dl).groupBy("as_of", *CELL)
+def day_grain(prepared_revenue: DataFrame, prepared_delivery: DataFrame) -> DataFrame:
+    """Per (day, country, advertiser, age_bucket, platform): revenue and its
+    row count (revenue day), receives, clicks and their row count (business
+    day).  NULL keys are groups; NULL measures add nothing."""
+    rev = prepared_revenue.select(
+        F.col("date").alias("day"), *KEYS, "revenue", F.lit(1).alias("_r"),
+        F.lit(None).cast("long").alias("receives"), F.lit(None).cast("long").alias("clicks"), F.lit(0).alias("_d"))
+    dl = prepared_delivery.select(
+        F.col("business_date").alias("day"), *KEYS, F.lit(None).cast("decimal(19,4)").alias("revenue"),
+        F.lit(0).alias("_r"), "receives", "clicks", F.lit(1).alias("_d"))
+    return (rev.unionByName(dl).groupBy("day", *KEYS)
+            .agg(F.sum("revenue").alias("revenue"), F.sum("_r").cast("long").alias("revenue_rows"),
+                 F.coalesce(F.sum("receives"), F.lit(0)).cast("long").alias("receives"),
+                 F.coalesce(F.sum("clicks"), F.lit(0)).cast("long").alias("clicks"),
+                 F.sum("_d").cast("long").alias("delivery_rows")))
+
+
+def _floored(groups: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Country groups with the volume floor applied to their deliveries."""
+    passes = (F.col("delivery_rows") > 0) & (F.col("receives") > F.lit(cfg.min_receives))
+    return groups.select(
+        *[c for c in groups.columns if c not in ("receives", "clicks", "delivery_rows", *KEYS)],
+        market_of("country", cfg).alias("market"), "country", "advertiser", "age_bucket", "platform",
+        F.when(passes, F.col("receives")).otherwise(F.lit(0)).alias("receives"),
+        F.when(passes, F.col("clicks")).otherwise(F.lit(0)).alias("clicks"),
+        passes.alias("has_delivery"), (F.col("revenue_rows") > 0).alias("has_revenue"))
+
+
+def period_groups(days: DataFrame, runs: AsOfRange, cfg: RunConfig) -> DataFrame:
+    """Window sums per (as_of, country, advertiser, age_bucket, platform),
+    floored on the window's receives."""
+    spread = spread_over_runs(days, "day", runs, cfg.days)
+    groups = (spread.groupBy("as_of", *KEYS)
+              .agg(F.sum("revenue").alias("revenue"), F.sum("revenue_rows").alias("revenue_rows"),
+                   F.sum("receives").alias("receives"), F.sum("clicks").alias("clicks"),
+                   F.sum("delivery_rows").alias("delivery_rows")))
+    return _floored(groups, cfg)
+
+
+def _cell_sums(floored: DataFrame, key: list[str], cfg: RunConfig) -> DataFrame:
+    grouped = (floored.groupBy(*key, *CELL)
                .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(REVENUE_TYPE).alias("revenue"),
                     F.sum("receives").cast("long").alias("receives"),
                     F.sum("clicks").cast("long").alias("clicks"),
                     F.max("has_revenue").alias("has_revenue"),
                     F.max("has_delivery").alias("has_delivery")))
-    return _finish(grouped, cfg)
+    return (grouped.where((F.col("has_revenue") | F.col("has_delivery")) & known_advertiser(cfg))
+            .withColumn("rpm", rpm("revenue", "receives", cfg.per)))
 
 
-def cell_totals_deduped(revenue_daily: DataFrame, delivery_period: DataFrame, runs: AsOfRange,
-                        cfg: RunConfig) -> DataFrame:
-    """The legacy period union: daily revenue rows and floored delivery rows
-    are projected to cell + measures, and identical projected rows count
-    once, so equal daily revenue amounts collapse."""
-    projected = (_revenue_side(revenue_daily, runs, cfg)
-                 .unionByName(_delivery_side(delivery_period, cfg)).distinct())
+def cell_totals(groups: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Every cell with revenue or floored delivery, per run date, with its
+    sums, RPM and whether the RPM lies in the accepted band."""
+    return _cell_sums(groups, ["as_of"], cfg).withColumn("in_band", in_band("rpm", cfg.rpm_lo, cfg.rpm_hi))
+
+
+def cell_totals_deduped(days: DataFrame, groups: DataFrame, runs: AsOfRange, cfg: RunConfig) -> DataFrame:
+    """The legacy period union: daily revenue sums and floored window
+    delivery sums are projected to cell + measures, and identical projected
+    rows count once, so equal daily revenue amounts collapse."""
+    zero_rev = F.lit(0).cast(REVENUE_TYPE)
+    rev = (spread_over_runs(days, "day", runs, cfg.days).where(F.col("revenue_rows") > 0)
+           .select("as_of", market_of("country", cfg).alias("market"), "advertiser", "age_bucket", "platform",
+                   F.col("revenue").cast(REVENUE_TYPE).alias("revenue"),
+                   F.lit(0).cast("long").alias("receives"), F.lit(0).cast("long").alias("clicks")))
+    dl = groups.where("has_delivery").select("as_of", *CELL, zero_rev.alias("revenue"),
+                                             F.col("receives").cast("long"), F.col("clicks").cast("long"))
+    projected = rev.unionByName(dl).distinct()
     grouped = (projected.groupBy("as_of", *CELL)
                .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(REVENUE_TYPE).alias("revenue"),
                     F.sum("receives").cast("long").alias("receives"),
                     F.sum("clicks").cast("long").alias("clicks")))
-    return _finish(grouped, cfg)
+    return (grouped.where(known_advertiser(cfg))
+            .withColumn("rpm", rpm("revenue", "receives", cfg.per))
+            .withColumn("in_band", in_band("rpm", cfg.rpm_lo, cfg.rpm_hi)))
 
 
 def period_rpm(cells: DataFrame) -> DataFrame:
@@ -83,49 +119,25 @@ def period_rpm(cells: DataFrame) -> DataFrame:
     return cells.where("in_band").select("as_of", *CELL, "revenue", "receives", "rpm")
 
 
-def _daily_union(rev: DataFrame, dl: DataFrame, cfg: RunConfig) -> DataFrame:
-    return (rev.unionByName(dl).groupBy("date", *CELL)
-            .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(REVENUE_TYPE).alias("revenue"),
-                 F.sum("receives").cast("long").alias("receives"))
-            .withColumn("rpm", rpm("revenue", "receives", cfg.per)))
-
-
-def _daily_sides(revenue_daily: DataFrame, delivery_daily: DataFrame, cfg: RunConfig):
-    trend = list(cfg.trend_advertisers)
-    rev = revenue_daily.where(F.col("advertiser").isin(trend)).select(
-        "date", "country", "advertiser", "age_bucket", "platform",
-        F.col("revenue").cast(REVENUE_TYPE).alias("revenue"), F.lit(0).cast("long").alias("receives"))
-    dl = delivery_daily.where(passes_floor("receives", cfg) & F.col("advertiser").isin(trend)).select(
-        F.col("business_date").alias("date"), "country", "advertiser", "age_bucket", "platform",
-        F.lit(0).cast(REVENUE_TYPE).alias("revenue"), "receives")
-    return rev, dl
+def daily_cells(days: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Per day and cell, every advertiser: revenue, receives floored per day
+    and country group, and RPM (no band).  Independent of the run date."""
+    return _cell_sums(_floored(days, cfg), ["day"], cfg).withColumnRenamed("day", "date")
 
 
-def daily_cells(revenue_daily: DataFrame, delivery_daily: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Per day and cell of the trend advertisers, each within its own
-    market: revenue, receives floored per day and country, and RPM (no band).
-    Independent of the run date."""
-    rev, dl = _daily_sides(revenue_daily, delivery_daily, cfg)
-    with_market = [df.withColumn("market", market_of("country", cfg)).drop("country") for df in (rev, dl)]
-    return _daily_union(with_market[0], with_market[1], cfg)
-
-
-def daily_cells_pooled(revenue_daily: DataFrame, delivery_daily: DataFrame, cfg: RunConfig) -> DataFrame:
+def daily_cells_pooled(days: DataFrame, cfg: RunConfig) -> DataFrame:
     """The legacy trend filter: locally matched advertisers count only where
     their reported country *is* the market (so the catch-all market gets
-    none), pooled advertisers count from every country into one series that
-    every market shares."""
-    rev, dl = _daily_sides(revenue_daily, delivery_daily, cfg)
-    markets = list(cfg.all_markets)
-
-    def assign(df: DataFrame) -> DataFrame:
-        local = df.where(F.col("advertiser").isin(list(cfg.trend_local)) & F.col("country").isin(markets)) \
-                  .withColumn("market", F.col("country"))
-        pooled = df.where(F.col("advertiser").isin(list(cfg.trend_pooled))) \
-                   .withColumn("market", F.explode(F.array(*[F.lit(m) for m in markets])))
-        return local.unionByName(pooled).drop("country")
-
-    return _daily_union(assign(rev), assign(dl), cfg)
+    none); pooled advertisers count from every country into one series that
+    every market shares.  Floors still apply per day and country group."""
+    floored = _floored(days, cfg)
+    markets = [F.lit(m) for m in cfg.all_markets]
+    local = F.col("advertiser").isin(list(cfg.trend_local)) & F.col("country").isin(list(cfg.all_markets))
+    pooled = F.col("advertiser").isin(list(cfg.trend_pooled))
+    assigned = F.when(local, F.array(F.col("country"))).when(pooled, F.array(*markets)) \
+                .otherwise(F.array().cast("array<string>"))
+    spread = floored.drop("market").withColumn("market", F.explode(assigned))
+    return _cell_sums(spread, ["day"], cfg).withColumnRenamed("day", "date")
 
 
 def daily_series(daily: DataFrame, runs: AsOfRange, cfg: RunConfig) -> DataFrame:
@@ -135,6 +147,10 @@ def daily_series(daily: DataFrame, runs: AsOfRange, cfg: RunConfig) -> DataFrame
     return spread.withColumn("day_index", (F.datediff("date", "as_of") + F.lit(cfg.days + 1)).cast("int"))
 
 
+def trend_only(df: DataFrame, cfg: RunConfig) -> DataFrame:
+    return df.where(F.col("advertiser").isin(list(cfg.trend_advertisers)))
+
+
 def daily_rpm(series: DataFrame, cfg: RunConfig) -> DataFrame:
     """The daily series under the upper RPM bound only: zero and negative
     days stay in the trend."""

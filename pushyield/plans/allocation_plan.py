@@ -71,10 +71,19 @@ class AllocationPlan:
     def delivery_period(self) -> DataFrame:
         return rollups.delivery_period_rollup(self.delivery_daily, self.runs, self.cfg)
 
+    @cached_property
+    def days(self) -> DataFrame:
+        """Revenue and deliveries summed once per day and country group."""
+        return cell_ops.day_grain(self.revenue_prepared, self.delivery_prepared)
+
     # period ---------------------------------------------------------------
+    @cached_property
+    def period_groups(self) -> DataFrame:
+        return cell_ops.period_groups(self.days, self.runs, self.cfg)
+
     @cached_property
     def cells(self) -> DataFrame:
-        return cell_ops.cell_totals(self.revenue_daily, self.delivery_period, self.runs, self.cfg)
+        return cell_ops.cell_totals(self.period_groups, self.cfg)
 
     @cached_property
     def period(self) -> DataFrame:
@@ -82,7 +91,7 @@ class AllocationPlan:
 
     @cached_property
     def cells_deduped(self) -> DataFrame:
-        return cell_ops.cell_totals_deduped(self.revenue_daily, self.delivery_period, self.runs, self.cfg)
+        return cell_ops.cell_totals_deduped(self.days, self.period_groups, self.runs, self.cfg)
 
     @cached_property
     def period_deduped(self) -> DataFrame:
@@ -91,25 +100,37 @@ class AllocationPlan:
     # daily series and trend -------------------------------------------------
     @cached_property
     def daily_cells(self) -> DataFrame:
-        return cell_ops.daily_cells(self.revenue_daily, self.delivery_daily, self.cfg)
+        """Daily cells of every advertiser (the trend restriction comes later)."""
+        return cell_ops.daily_cells(self.days, self.cfg)
 
     @cached_property
-    def daily_series(self) -> DataFrame:
+    def series_all(self) -> DataFrame:
         return cell_ops.daily_series(self.daily_cells, self.runs, self.cfg)
 
+    @cached_property
+    def daily_series(self) -> DataFrame:
+        """Trend advertisers' daily series before the RPM bound."""
+        return cell_ops.trend_only(self.series_all, self.cfg)
+
     @cached_property
     def daily(self) -> DataFrame:
         return cell_ops.daily_rpm(self.daily_series, self.cfg)
 
     @cached_property
     def daily_pooled(self) -> DataFrame:
-        pooled = cell_ops.daily_cells_pooled(self.revenue_daily, self.delivery_daily, self.cfg)
+        pooled = cell_ops.daily_cells_pooled(self.days, self.cfg)
         return cell_ops.daily_rpm(cell_ops.daily_series(pooled, self.runs, self.cfg), self.cfg)
 
     @cached_property
     def slopes(self) -> DataFrame:
         return trend.trend_slopes(self.daily)
 
+    @cached_property
+    def slopes_all(self) -> DataFrame:
+        """Slopes of every advertiser's series; the allocation keeps only the
+        trend advertisers' by masking, so the plan shares one scan."""
+        return trend.trend_slopes(cell_ops.daily_rpm(self.series_all, self.cfg))
+
     @cached_property
     def slopes_pooled(self) -> DataFrame:
         return trend.trend_slopes(self.daily_pooled)
@@ -121,11 +142,11 @@ class AllocationPlan:
     # allocation -----------------------------------------------------------
     @cached_property
     def allocation(self) -> DataFrame:
-        return alloc_ops.allocate(self.period, self.slopes, self.cfg, missing_slope=0.0)
+        return alloc_ops.allocate(self.period, self.slopes_all, self.cfg, missing_slope=0.0)
 
     @cached_property
     def allocation_null_slope(self) -> DataFrame:
-        return alloc_ops.allocate(self.period, self.slopes, self.cfg, missing_slope=None)
+        return alloc_ops.allocate(self.period, self.slopes_all, self.cfg, missing_slope=None)
 
     @cached_property
     def allocation_as_written(self) -> DataFrame:

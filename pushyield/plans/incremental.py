@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from pushyield.config import RunConfig
 from pushyield.functions.markets import business_date
-from pushyield.operators.cells import daily_cells
+from pushyield.operators.cells import day_grain, daily_cells, trend_only
 from pushyield.operators.lookups import CheckedLookups
 from pushyield.operators.prepare import prepare_delivery, prepare_revenue
-from pushyield.operators.rollups import delivery_daily_rollup, revenue_daily_rollup
 from pushyield.functions.ratios import in_band
 from pushyield.plans.progress import applied_through, mark_applied
 from pushyield.sources.tables import Tables
@@ -34,7 +33,7 @@ def daily_rows_for_days(tables: Tables, lookups: CheckedLookups, cfg: RunConfig,
     lo, hi = min(days), max(days)
     rev = prepare_revenue(tables.revenue, lookups, cfg, lo, hi).where(F.col("date").isin(days))
     dl = prepare_delivery(tables.delivery, lookups, cfg, lo, hi).where(F.col("business_date").isin(days))
-    cells = daily_cells(revenue_daily_rollup(rev), delivery_daily_rollup(dl), cfg)
+    cells = trend_only(daily_cells(day_grain(rev, dl), cfg), cfg)
     return cells.where(in_band("rpm", None, cfg.rpm_hi)).select(*DAILY_COLUMNS)
 
 

@@ -71,7 +71,7 @@ def test_incremental_refresh_equals_full_daily(spark, sf01, scratch):
     assert refresh_daily_rpm(spark, t, lookups, cfg, path, cuts[-1]) == []  # nothing new
     got = spark.read.parquet(path).select("date", "market", "advertiser", "age_bucket", "platform", "rpm")
     plan = AllocationPlan(t, cfg.with_(days=120, as_of=dt.date(2024, 4, 20)), None, lookups)
-    full = plan.daily_cells.where("rpm < 15").select(*got.columns)
+    full = plan.daily_cells.where("rpm < 15 AND advertiser IN ('NetA', 'NetB', 'NetC', 'NetD')").select(*got.columns)
     assert _same(got, full) is None
 
 
