@@ -56,10 +56,6 @@ def allocation(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF
     return _plan(spark, folder, as_of).allocation.drop("as_of")
 
 
-def _window_plan(spark, folder, as_of, **cfg_changes) -> AllocationPlan:
-    return _plan(spark, folder, as_of, **cfg_changes)
-
-
 # prepared facts and rollups ---------------------------------------------------
 def revenue_prepared(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
     """Typed, normalized, labelled window revenue that feeds the allocation."""

@@ -21,3 +21,16 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
         term = left[k].eqNullSafe(renamed["_r_" + k])
         cond = term if cond is None else cond & term
     return left.join(renamed, cond, how).drop(*["_r_" + k for k in keys])
+
+
+def share_within(df: DataFrame, value: str, group_cols: Sequence[str], share_col: str = "share") -> DataFrame:
+    """``value`` over its group's total, NULL when the total is 0 or NULL.
+
+    Totals are aggregated separately and joined back on the group keys
+    (NULL keys matching) instead of a window: a window sends every row of a
+    group to one task, while the totals table is small, so adaptive
+    execution broadcasts it by its measured size and the rows stay put."""
+    totals = df.groupBy(*group_cols).agg(F.sum(value).alias("_total"))
+    joined = null_safe_join(df, totals, list(group_cols))
+    return (joined.withColumn(share_col, F.try_divide(F.col(value).cast("double"), F.col("_total").cast("double")))
+            .drop("_total"))

@@ -1,9 +1,11 @@
 """Reports over the allocation's intermediates: drill-downs, rejects, mixes.
 
 Each function takes the DataFrames of an ``AllocationPlan`` (every one keyed
-by ``as_of``) and returns a DataFrame.  Shares over a market or a stream use
-windows whose partitions are bounded by dimension values (platforms, buckets,
-placements), not by fact rows; facts are always aggregated first.
+by ``as_of``) and returns a DataFrame.  Facts are always aggregated first.
+Shares of a market or a network join the group totals back rather than
+using a window, so no market has to fit in one task; windows remain only
+where a partition is bounded by configuration (a cell's days, a segment's
+advertisers).
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pushyield.functions.markets import market_of, shifted
 from pushyield.functions.ratios import in_band, rpm, safe_ratio
 from pushyield.functions.text import fold
 from pushyield.operators.cells import REVENUE_TYPE, known_advertiser
-from pushyield.operators.keys import CELL, SEGMENT, null_safe_join
+from pushyield.operators.keys import CELL, SEGMENT, null_safe_join, share_within
 from pushyield.operators.lookups import CheckedLookups, attach_age_bucket
 from pushyield.operators.ranking import top_k_per_group
 from pushyield.operators.rollups import KEYS, spread_over_runs
@@ -133,8 +135,7 @@ def other_market_breakdown(revenue_daily: DataFrame, delivery_period: DataFrame,
                   .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(REVENUE_TYPE).alias("revenue"),
                        F.sum("receives").cast("long").alias("receives"),
                        F.sum("floored_receives").cast("long").alias("floored_receives")))
-    total = F.sum("revenue").over(Window.partitionBy("as_of"))
-    return by_country.withColumn("revenue_share", F.try_divide(F.col("revenue").cast("double"), total.cast("double")))
+    return share_within(by_country, "revenue", ["as_of"], "revenue_share")
 
 
 def floor_sensitivity(revenue_daily: DataFrame, delivery_period: DataFrame, runs: AsOfRange, cfg: RunConfig,
@@ -170,23 +171,20 @@ def floor_sensitivity(revenue_daily: DataFrame, delivery_period: DataFrame, runs
 # delivery and revenue mixes ---------------------------------------------------
 def platform_mix(delivery_prepared: DataFrame) -> DataFrame:
     agg = delivery_prepared.groupBy("market", "platform").agg(F.sum("receives").cast("long").alias("receives"))
-    total = F.sum("receives").over(Window.partitionBy("market"))
-    return agg.withColumn("share", F.try_divide(F.col("receives").cast("double"), total.cast("double")))
+    return share_within(agg, "receives", ["market"])
 
 
 def cohort_age_profile(delivery_prepared: DataFrame) -> DataFrame:
     agg = (delivery_prepared.groupBy("market", "advertiser", "age_bucket")
            .agg(F.coalesce(F.sum("receives"), F.lit(0)).cast("long").alias("receives"),
                 F.coalesce(F.sum("clicks"), F.lit(0)).cast("long").alias("clicks")))
-    total = F.sum("receives").over(Window.partitionBy("market", "advertiser"))
-    return agg.withColumn("share", F.try_divide(F.col("receives").cast("double"), total.cast("double")))
+    return share_within(agg, "receives", ["market", "advertiser"])
 
 
 def hourly_delivery_profile(delivery_prepared: DataFrame, cfg: RunConfig) -> DataFrame:
     hour = F.hour(shifted("timeslice", cfg.offset_hours)).cast("int")
     agg = delivery_prepared.groupBy("market", hour.alias("hour")).agg(F.sum("receives").cast("long").alias("receives"))
-    total = F.sum("receives").over(Window.partitionBy("market"))
-    return agg.withColumn("share", F.try_divide(F.col("receives").cast("double"), total.cast("double")))
+    return share_within(agg, "receives", ["market"])
 
 
 def cohort_age_curve(delivery_prepared: DataFrame, lookups: CheckedLookups) -> DataFrame:
@@ -205,8 +203,7 @@ def cohort_age_curve(delivery_prepared: DataFrame, lookups: CheckedLookups) -> D
 def widget_revenue_ranking(revenue_prepared: DataFrame, k: int) -> DataFrame:
     per_widget = (revenue_prepared.groupBy("revenuestream", "widget_id")
                   .agg(F.sum("revenue").alias("revenue"), F.max("age_bucket").alias("age_bucket")))
-    total = F.sum("revenue").over(Window.partitionBy("revenuestream"))
-    shared = per_widget.withColumn("share", F.try_divide(F.col("revenue").cast("double"), total.cast("double")))
+    shared = share_within(per_widget, "revenue", ["revenuestream"])
     order = [F.col("revenue").desc_nulls_last(), F.col("widget_id").asc_nulls_first()]
     ranked = top_k_per_group(shared, ["revenuestream"], order, k, salt_cols=["widget_id"])
     return ranked.select("revenuestream", F.col("rank").cast("int"), "widget_id", "age_bucket",
