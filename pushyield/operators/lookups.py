@@ -115,6 +115,25 @@ class CheckedLookups:
         return F.broadcast(side) if self.range_bin_rows <= self.broadcast_max_rows else side
 
 
+# Lookups that passed validation in this process, by fingerprint.
+_PASSED: dict[tuple, tuple[int, int]] = {}
+
+
+def _fingerprint(df: DataFrame) -> tuple:
+    """The lookup's plan hash plus size and modification time of each of its
+    files, so a rewritten file is checked again."""
+    stamps = []
+    files = df.inputFiles()
+    if files:
+        sc = df.sparkSession.sparkContext
+        conf = sc._jsc.hadoopConfiguration()
+        for f in sorted(files):
+            path = sc._jvm.org.apache.hadoop.fs.Path(f)
+            status = path.getFileSystem(conf).getFileStatus(path)
+            stamps.append((f, status.getLen(), status.getModificationTime()))
+    return df.semanticHash(), tuple(stamps)
+
+
 def check_lookups(widget_buckets: DataFrame, age_ranges: DataFrame,
                   fatal_problems: tuple[str, ...] = ("duplicate_widget", "overlap"),
                   bin_days: int = RANGE_BIN_DAYS,
@@ -122,8 +141,13 @@ def check_lookups(widget_buckets: DataFrame, age_ranges: DataFrame,
     """Validate the lookups in one small job and count their sizes.
 
     Raises LookupError_ when a duplicate placement key or overlapping ranges
-    exist: either would multiply fact rows in the bucket joins.
+    exist: either would multiply fact rows in the bucket joins.  A check that
+    passed is remembered for unchanged lookup files in this process.
     """
+    key = (_fingerprint(widget_buckets), _fingerprint(age_ranges), tuple(fatal_problems), bin_days)
+    if key in _PASSED:
+        widget_rows, bin_rows = _PASSED[key]
+        return CheckedLookups(widget_buckets, age_ranges, widget_rows, bin_rows, bin_days, broadcast_max_rows)
     viol = lookup_violations(widget_buckets, age_ranges, bin_days)
     fatal = viol.where(F.col("problem").isin(list(fatal_problems)))
     stats = (fatal.select(F.lit("fatal").alias("k"), F.lit(1).cast("long").alias("v"))
@@ -135,6 +159,7 @@ def check_lookups(widget_buckets: DataFrame, age_ranges: DataFrame,
     if counts.get("fatal", 0):
         sample = [tuple(r) for r in fatal.limit(10).collect()]
         raise LookupError_(f"age-bucket lookups are invalid ({counts['fatal']} problems), e.g. {sample}")
+    _PASSED[key] = (counts.get("widget_rows", 0), counts.get("bin_rows", 0))
     return CheckedLookups(widget_buckets, age_ranges, counts.get("widget_rows", 0),
                           counts.get("bin_rows", 0), bin_days, broadcast_max_rows)
 

@@ -142,3 +142,20 @@ def test_lookup_problems_are_found_and_stop_the_run(spark):
                      ("unknown_label", "middle")}
     with pytest.raises(LookupError_):
         AllocationPlan(t, CFG)
+
+
+def test_rewritten_lookup_is_checked_again(spark, scratch):
+    import os
+
+    from pushyield.operators.lookups import check_lookups
+    from pushyield.sources.schemas import AGE_RANGES_SCHEMA, WIDGET_BUCKETS_SCHEMA
+    wpath, apath = os.path.join(scratch, "w"), os.path.join(scratch, "a")
+    spark.createDataFrame([("NetA", "1", "young")], WIDGET_BUCKETS_SCHEMA).write.parquet(wpath)
+    spark.createDataFrame([(0, 30, "young")], AGE_RANGES_SCHEMA).write.parquet(apath)
+    w, a = spark.read.parquet(wpath), spark.read.parquet(apath)
+    assert check_lookups(w, a).widget_rows == 1
+    assert check_lookups(spark.read.parquet(wpath), spark.read.parquet(apath)).widget_rows == 1
+    spark.createDataFrame([("NetA", "1", "young"), ("NETA", "1", "young")],
+                          WIDGET_BUCKETS_SCHEMA).write.mode("overwrite").parquet(wpath)
+    with pytest.raises(LookupError_):
+        check_lookups(spark.read.parquet(wpath), spark.read.parquet(apath))
