@@ -48,8 +48,3 @@ def canonical_name(c: str | Column, names: Iterable[str]) -> Column:
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     trimmed = rtrim(c)
     return trimmed if expr is None else expr.otherwise(trimmed)
-
-
-def in_names(c: str | Column, names: Iterable[str]) -> Column:
-    """Membership ignoring case and trailing blanks (NULL is never a member)."""
-    return fold(c).isin([n.lower() for n in names])
