@@ -23,6 +23,41 @@ from pushyield.functions.text import canonical_name, lower_text, rtrim, upper_co
 from pushyield.operators.lookups import CheckedLookups, attach_age_bucket, attach_widget_bucket
 
 
+def trailing_window(df: DataFrame, day_col: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Rows whose day lies in first_day..last_day, both inclusive; a filter
+    on the raw column, so it reaches the Parquet scan."""
+    return df.where(F.col(day_col).between(F.lit(first_day), F.lit(last_day)))
+
+
+def category_filter(revenue: DataFrame, category: str) -> DataFrame:
+    """Keep one product line (compared in normal form)."""
+    return revenue.where(lower_text("category") == F.lit(category.lower()))
+
+
+def advertiser_relabel(revenue: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Add ``advertiser``: the house label for indirect offers, else the
+    paying network; NULL offer types take the network too."""
+    label = F.when(lower_text("offer_type") == F.lit(cfg.indirect_offer), F.lit(cfg.indirect_label)) \
+             .otherwise(F.col("revenuestream"))
+    return revenue.withColumn("advertiser", canonical_name(label, cfg.canonical_names))
+
+
+def advertiser_allowlist(df: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """Keep the listed advertisers (already in canonical spelling)."""
+    return df.where(F.col("advertiser").isin(list(names)))
+
+
+def market_bucket(df: DataFrame, cfg: RunConfig, country_col: str = "country") -> DataFrame:
+    """Add ``market`` from a normalized country column."""
+    return df.withColumn("market", market_of(country_col, cfg))
+
+
+def drop_unknown_advertiser(df: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Drop the unknown-advertiser label and NULL advertisers."""
+    from pushyield.operators.cells import known_advertiser
+    return df.where(known_advertiser(cfg))
+
+
 def normalize_revenue(revenue: DataFrame, cfg: RunConfig) -> DataFrame:
     """Revenue rows in normal form, with advertiser label and market."""
     names = cfg.canonical_names
@@ -37,10 +72,7 @@ def normalize_revenue(revenue: DataFrame, cfg: RunConfig) -> DataFrame:
         "revenue",
         "loaded_at",
     )
-    label = F.when(F.col("offer_type") == F.lit(cfg.indirect_offer), F.lit(cfg.indirect_label)) \
-             .otherwise(F.col("revenuestream"))
-    return (r.withColumn("advertiser", canonical_name(label, names))
-             .withColumn("market", market_of("country", cfg)))
+    return market_bucket(advertiser_relabel(r, cfg), cfg)
 
 
 def prepare_revenue(revenue: DataFrame, lookups: CheckedLookups, cfg: RunConfig,
@@ -48,10 +80,8 @@ def prepare_revenue(revenue: DataFrame, lookups: CheckedLookups, cfg: RunConfig,
                     advertisers: tuple[str, ...] | None = None) -> DataFrame:
     """Window revenue feeding the allocation: push category, configured
     advertisers, with the placement's age bucket (NULL when unmapped)."""
-    keep = list(advertisers if advertisers is not None else cfg.advertisers)
-    r = revenue.where(F.col("date").between(F.lit(first_day), F.lit(last_day)))
-    r = normalize_revenue(r, cfg)
-    r = r.where((F.col("category") == F.lit(cfg.category)) & F.col("advertiser").isin(keep))
+    r = normalize_revenue(trailing_window(revenue, "date", first_day, last_day), cfg)
+    r = advertiser_allowlist(category_filter(r, cfg.category), advertisers or cfg.advertisers)
     r = attach_widget_bucket(r, lookups)
     return r.select("date", "country", "market", "advertiser", "revenuestream", "widget_id",
                     "age_bucket", "platform", "revenue", "loaded_at")
