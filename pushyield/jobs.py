@@ -481,3 +481,12 @@ def incremental_daily_rpm_refresh(spark: SparkSession, folder: str, out: str | N
     for cut in clock_cutoffs(loads, "t", dt.timedelta(days=batch_days)):
         refresh_daily_rpm(spark, tables, lookups, cfg, path, cut)
     return spark.read.parquet(path).select("date", "market", "advertiser", "age_bucket", "platform", "rpm")
+
+
+def allocation_run(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF,
+                   out: str | None = None) -> DataFrame:
+    """The daily run with every output (report and series CSVs, market and
+    combined JSON), returning what was written: rows per output and market."""
+    from pushyield.plans.allocation_run import run_allocation, run_manifest
+    paths = run_allocation(spark, folder, out or run_folder(spark, "allocation_run"), as_of=to_date(as_of))
+    return run_manifest(spark, paths)
