@@ -127,11 +127,13 @@ def test_rerun_replaces_outputs(spark, sf01, scratch):
     def snapshot():
         out = {}
         for f in glob.glob(os.path.join(scratch, "**", "*"), recursive=True):
-            if os.path.isfile(f) and not os.path.basename(f).startswith(("_", ".")):
+            if os.path.isfile(f) and f.endswith((".csv", ".txt")):
                 out.setdefault(os.path.dirname(f), []).append(open(f).read())
-        return {k: sorted(v) for k, v in out.items()}
+        tables = [sorted(tuple(r) for r in spark.read.parquet(p).collect())
+                  for p in (paths.allocation_table, paths.daily_table)]
+        return {k: sorted(v) for k, v in out.items()}, tables
 
     first = snapshot()
     run_allocation(spark, sf01, scratch, as_of=DEFAULT_AS_OF)
     assert snapshot() == first
-    assert os.path.isdir(paths.combined_json)
+    assert os.path.isdir(paths.combined_json) and first[0]
