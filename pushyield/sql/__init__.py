@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def job_statements() -> dict[str, str]:
     """Job name -> SQL text for every statement shipped with the library."""
     out = {}
     for entry in resources.files(__name__).iterdir():
