@@ -60,7 +60,23 @@ def main(argv: list[str] | None = None) -> None:
         unknown = set(params) - set(accepted)
         if unknown:
             parser.error(f"{args.name} takes no parameter {sorted(unknown)}")
-        fn(spark, args.input, **params).write.mode("overwrite").parquet(args.out)
+        typed = {k: _typed(v, accepted[k].default) for k, v in params.items()}
+        fn(spark, args.input, **typed).write.mode("overwrite").parquet(args.out)
+
+
+def _typed(value: str, default):
+    """A command-line value in the type of the parameter's default."""
+    if isinstance(default, bool):
+        return value.lower() in ("1", "true", "yes")
+    if isinstance(default, int):
+        return int(value)
+    if isinstance(default, float):
+        return float(value)
+    if isinstance(default, tuple):
+        kinds = {type(x) for x in default}
+        cast = int if kinds == {int} else str
+        return tuple(cast(x) for x in value.split(","))
+    return value
 
 
 if __name__ == "__main__":

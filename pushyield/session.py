@@ -29,14 +29,17 @@ def work_root(spark: SparkSession) -> str:
     Uses the cluster's ``spark.checkpoint.dir``; only when the session names
     none (a local run or a test) is a fresh local folder created and set.
     """
+    sc = spark.sparkContext
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf_dir)
         return conf_dir
-    sc_dir = spark.sparkContext.getCheckpointDir()
+    sc_dir = sc.getCheckpointDir()
     if sc_dir:
         return sc_dir
     local = tempfile.mkdtemp(prefix="pushyield-")
-    spark.sparkContext.setCheckpointDir(local)
+    sc.setCheckpointDir(local)
     return local
 
 
