@@ -46,3 +46,25 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the work root for one run's outputs."""
     return os.path.join(work_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cluster_settings(total_input_tb: float = 100.0, executor_cores: int = 8000) -> dict[str, str]:
+    """Spark settings the plans are designed around, for a cluster reading
+    ``total_input_tb`` of facts with ``executor_cores`` cores in all.
+
+    Shuffles start wide (a few partitions per core) and adaptive execution
+    coalesces them to about 256 MB, splits skewed join partitions and turns
+    joins with small measured sides into broadcast joins; scans read large
+    splits so task counts stay manageable."""
+    start_partitions = max(2000, executor_cores * 3)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(start_partitions),
+        "spark.sql.files.maxPartitionBytes": str(512 * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.parquet.filterPushdown": "true",
+    }
