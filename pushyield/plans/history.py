@@ -37,9 +37,13 @@ def _contiguous_chunks(dates: list[dt.date], chunk_days: int) -> list[tuple[dt.d
 
 
 def backfill_history(spark: SparkSession, tables: Tables, cfg: RunConfig, first: dt.date, last: dt.date,
-                     table_path: str, chunk_days: int = 16) -> None:
+                     table_path: str, chunk_days: int = 31) -> None:
     """Write the allocation of every run date in first..last as its own
-    ``as_of`` partition of ``table_path``, skipping committed dates."""
+    ``as_of`` partition of ``table_path``, skipping committed dates.
+
+    Each daily rollup row is copied to at most ``cfg.days`` run dates however
+    long a chunk is, so ``chunk_days`` only sets how much work a restart can
+    lose; each chunk costs one scan of the facts."""
     log_path = table_path.rstrip("/") + "_progress"
     done = done_dates(spark, log_path)
     todo = [d for d in AsOfRange(first, last).dates() if d not in done]
