@@ -6,7 +6,8 @@ only the partitions the batch touches, drops their rows whose key is in the
 batch (NULL keys matching), adds the batch, checkpoints the result to the
 shared checkpoint folder and overwrites just those partitions.  Replaying a
 micro-batch after a failure writes the same rows again, so together with the
-stream's checkpoint every change is applied exactly once.
+stream's checkpoint every change is applied exactly once.  The micro-batch
+is persisted while it is merged, so its stateful plan runs once per batch.
 """
 
 from __future__ import annotations
@@ -30,6 +31,13 @@ class KeyedUpsert:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         work_root(self.spark)
+        batch = batch.persist()
+        try:
+            self._merge(batch)
+        finally:
+            batch.unpersist()
+
+    def _merge(self, batch: DataFrame) -> None:
         touched = [r[0] for r in batch.select(self.partition_col).distinct().collect()]
         if not touched:
             return
