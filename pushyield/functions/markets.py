@@ -34,3 +34,8 @@ def timeslice_bounds(first_day: dt.date, last_day: dt.date, cfg: RunConfig) -> t
     lo = dt.datetime.combine(first_day, dt.time()) - dt.timedelta(hours=cfg.offset_hours)
     hi = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time()) - dt.timedelta(hours=cfg.offset_hours)
     return lo, hi
+
+
+def ntz(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal, independent of any time zone setting."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -280,12 +280,13 @@ def period_rpm_as_loaded(spark: SparkSession, folder: str, as_of: DateLike = DEF
     """Period RPM from only the rows loaded by ``cutoff`` (as_of 06:00)."""
     from pyspark.sql import functions as F
 
+    from pushyield.functions.markets import ntz
     from pushyield.sources.tables import Tables
     run_day = to_date(as_of)
     cut = dt.datetime.combine(run_day, dt.time(6)) if cutoff is None else (
         cutoff if isinstance(cutoff, dt.datetime) else dt.datetime.fromisoformat(str(cutoff)))
     base = load_tables(spark, folder)
-    cut_lit = F.lit(cut).cast("timestamp_ntz")
+    cut_lit = ntz(cut)
     seen = Tables(revenue=base.revenue.where(F.col("loaded_at") <= cut_lit),
                   delivery=base.delivery.where(F.col("ingested_at") <= cut_lit),
                   widget_buckets=base.widget_buckets, age_ranges=base.age_ranges)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pushyield.config import RunConfig
-from pushyield.functions.markets import business_date, market_of, timeslice_bounds
+from pushyield.functions.markets import business_date, market_of, ntz, timeslice_bounds
 from pushyield.functions.text import canonical_name, lower_text, rtrim, upper_code
 from pushyield.operators.lookups import CheckedLookups, attach_age_bucket, attach_widget_bucket
 
@@ -108,8 +108,8 @@ def delivery_window(delivery: DataFrame, cfg: RunConfig, first_day: dt.date, las
     """Rows whose business day lies in first_day..last_day, filtered on the
     raw timeslice so both bounds are pushed to the scan."""
     lo, hi = timeslice_bounds(first_day, last_day, cfg)
-    return delivery.where((F.col("timeslice") >= F.lit(lo).cast("timestamp_ntz"))
-                          & (F.col("timeslice") < F.lit(hi).cast("timestamp_ntz")))
+    return delivery.where((F.col("timeslice") >= ntz(lo))
+                          & (F.col("timeslice") < ntz(hi)))
 
 
 def prepare_delivery(delivery: DataFrame, lookups: CheckedLookups, cfg: RunConfig,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pushyield.config import RunConfig
-from pushyield.functions.markets import business_date
+from pushyield.functions.markets import business_date, ntz
 from pushyield.operators.cells import day_grain, daily_cells, trend_only
 from pushyield.operators.lookups import CheckedLookups
 from pushyield.operators.prepare import prepare_delivery, prepare_revenue
@@ -45,12 +45,12 @@ def refresh_daily_rpm(spark: SparkSession, tables: Tables, lookups: CheckedLooku
     prev = applied_through(spark, log_path)
     if prev is not None and cutoff <= prev:
         return []
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = ntz(cutoff)
     seen = Tables(tables.revenue.where(F.col("loaded_at") <= cut), tables.delivery.where(F.col("ingested_at") <= cut),
                   tables.widget_buckets, tables.age_ranges)
     new_rev, new_del = seen.revenue, seen.delivery
     if prev is not None:
-        since = F.lit(prev).cast("timestamp_ntz")
+        since = ntz(prev)
         new_rev = new_rev.where(F.col("loaded_at") > since)
         new_del = new_del.where(F.col("ingested_at") > since)
     touched_df = (new_rev.select(F.col("date").alias("d"))

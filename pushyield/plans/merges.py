@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pushyield.config import RunConfig
+from pushyield.functions.markets import ntz
 from pushyield.functions.text import canonical_name, lower_text, rtrim, upper_code
 from pushyield.plans.progress import applied_through, mark_applied, path_exists
 from pushyield.session import work_root
@@ -73,9 +74,9 @@ class LatestRowTable:
         for cut in sorted(cutoffs):
             if prev is not None and cut <= prev:
                 continue
-            cond = clock <= F.lit(cut).cast("timestamp_ntz")
+            cond = clock <= ntz(cut)
             if prev is not None:
-                cond = cond & (clock > F.lit(prev).cast("timestamp_ntz"))
+                cond = cond & (clock > ntz(prev))
             self.apply(source.where(cond), cut)
             prev = cut
 

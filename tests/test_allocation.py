@@ -159,3 +159,16 @@ def test_rewritten_lookup_is_checked_again(spark, scratch):
                           WIDGET_BUCKETS_SCHEMA).write.mode("overwrite").parquet(wpath)
     with pytest.raises(LookupError_):
         check_lookups(spark.read.parquet(wpath), spark.read.parquet(apath))
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf01):
+    from pushyield import jobs
+    base = [tuple(r) for r in jobs.period_rpm(spark, sf01).collect()]
+    loaded = [tuple(r) for r in jobs.period_rpm_as_loaded(spark, sf01).collect()]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert same_rows([tuple(r) for r in jobs.period_rpm(spark, sf01).collect()], base) is None
+        assert same_rows([tuple(r) for r in jobs.period_rpm_as_loaded(spark, sf01).collect()], loaded) is None
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
