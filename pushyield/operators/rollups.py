@@ -43,14 +43,15 @@ def passes_floor(receives: str, cfg: RunConfig):
 
 def spread_over_runs(daily: DataFrame, day_col: str, runs: AsOfRange, days: int) -> DataFrame:
     """Add ``as_of`` and copy each row to every run date whose window
-    (as_of - days .. as_of - 1) holds its day; rows outside every window are
-    dropped.  The run dates are generated per row and only the generated
+    (as_of - days .. as_of - 1) holds its day; rows outside every window, or
+    without a day, are dropped.  The run dates are generated per row and only the generated
     column is filtered, so no predicate is pushed below a shared aggregate
     and plans that spread the same rollup keep one common subplan."""
     d = F.col(day_col)
     start = F.greatest(F.date_add(d, 1), F.lit(runs.first))
     stop = F.least(F.date_add(d, days), F.lit(runs.last))
-    run_dates = F.filter(F.sequence(start, F.greatest(start, stop)), lambda x: x <= stop)
+    run_dates = F.when(d.isNotNull(),
+                       F.filter(F.sequence(start, F.greatest(start, stop)), lambda x: x <= stop))
     return daily.withColumn("as_of", F.explode_outer(run_dates)).where(F.col("as_of").isNotNull())
 
 
