@@ -25,20 +25,26 @@ ALLOCATION_COLUMNS = ["market", "advertiser", "age_bucket", "platform", "rpm", "
 
 
 def allocate(period: DataFrame, slopes: DataFrame, cfg: RunConfig, missing_slope: float | None = 0.0) -> DataFrame:
-    """Allocation rows, one per in-band period cell and run date.
+    """Allocation rows, one per in-band period cell and run date, with the
+    slope of each cell taken from ``slopes`` (NULL keys matching)."""
+    joined = null_safe_join(period.select("as_of", *CELL, "rpm"),
+                            slopes.select("as_of", *CELL, "slope"), ["as_of", *CELL])
+    return score(joined, cfg, missing_slope)
+
 
-    Only the configured trend advertisers take a slope from ``slopes``.
+def score(period_with_slope: DataFrame, cfg: RunConfig, missing_slope: float | None = 0.0) -> DataFrame:
+    """Shares, scores and allocations of in-band cells that carry ``slope``.
+
+    Only the configured trend advertisers keep their slope.
     missing_slope  slope used where the cell has no trend or a NULL one; with
                    None such a cell keeps NULL scores and the segment's other
                    cells are normalized without it.
     """
     seg = Window.partitionBy("as_of", *SEGMENT)
     base = F.lit(float(cfg.base))
-    joined = null_safe_join(period.select("as_of", *CELL, "rpm"),
-                            slopes.select("as_of", *CELL, "slope"), ["as_of", *CELL])
     trend = F.when(F.col("advertiser").isin(list(cfg.trend_advertisers)), F.col("slope"))
     slope = trend if missing_slope is None else F.coalesce(trend, F.lit(float(missing_slope)))
-    shared = (joined.withColumn("slope", slope.cast("double"))
+    shared = (period_with_slope.select("as_of", *CELL, "rpm", slope.cast("double").alias("slope"))
               .withColumn("share", F.try_divide(F.col("rpm"), F.sum("rpm").over(seg))))
     scored = (shared
               .withColumn("score_linear", F.col("share") * (base + F.col("slope")) / base)

@@ -93,6 +93,31 @@ def cell_totals(groups: DataFrame, cfg: RunConfig) -> DataFrame:
     return _cell_sums(groups, ["as_of"], cfg).withColumn("in_band", in_band("rpm", cfg.rpm_lo, cfg.rpm_hi))
 
 
+def cell_totals_with_trend(groups: DataFrame, series: DataFrame, cfg: RunConfig) -> DataFrame:
+    """``cell_totals`` plus each cell's trend slope, in one aggregation.
+
+    Period country groups and the daily series rows (under the upper RPM
+    bound) are unioned and grouped once by (as_of, cell): the sums read only
+    the period rows and ``regr_slope`` only the daily rows (it skips NULLs),
+    so no join and no second shuffle of the cells is needed."""
+    period_rows = groups.select("as_of", *CELL, "revenue", "receives", "clicks", "has_revenue", "has_delivery",
+                                F.lit(None).cast("double").alias("_y"), F.lit(None).cast("int").alias("_x"))
+    daily_rows = series.where(in_band("rpm", None, cfg.rpm_hi)).select(
+        "as_of", *CELL, F.lit(None).cast(REVENUE_TYPE).alias("revenue"), F.lit(None).cast("long").alias("receives"),
+        F.lit(None).cast("long").alias("clicks"), F.lit(False).alias("has_revenue"), F.lit(False).alias("has_delivery"),
+        F.col("rpm").alias("_y"), F.col("day_index").alias("_x"))
+    grouped = (period_rows.unionByName(daily_rows).groupBy("as_of", *CELL)
+               .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(REVENUE_TYPE).alias("revenue"),
+                    F.sum("receives").cast("long").alias("receives"),
+                    F.sum("clicks").cast("long").alias("clicks"),
+                    F.max("has_revenue").alias("has_revenue"),
+                    F.max("has_delivery").alias("has_delivery"),
+                    F.regr_slope("_y", "_x").alias("slope")))
+    return (grouped.where((F.col("has_revenue") | F.col("has_delivery")) & known_advertiser(cfg))
+            .withColumn("rpm", rpm("revenue", "receives", cfg.per))
+            .withColumn("in_band", in_band("rpm", cfg.rpm_lo, cfg.rpm_hi)))
+
+
 def cell_totals_deduped(days: DataFrame, groups: DataFrame, runs: AsOfRange, cfg: RunConfig) -> DataFrame:
     """The legacy period union: daily revenue sums and floored window
     delivery sums are projected to cell + measures, and identical projected

@@ -140,13 +140,18 @@ class AllocationPlan:
         return trend.trend_fit(self.daily)
 
     # allocation -----------------------------------------------------------
+    @cached_property
+    def cells_with_trend(self) -> DataFrame:
+        """Period cells with their slope, from one aggregation (no join)."""
+        return cell_ops.cell_totals_with_trend(self.period_groups, self.series_all, self.cfg)
+
     @cached_property
     def allocation(self) -> DataFrame:
-        return alloc_ops.allocate(self.period, self.slopes_all, self.cfg, missing_slope=0.0)
+        return alloc_ops.score(self.cells_with_trend.where("in_band"), self.cfg, missing_slope=0.0)
 
     @cached_property
     def allocation_null_slope(self) -> DataFrame:
-        return alloc_ops.allocate(self.period, self.slopes_all, self.cfg, missing_slope=None)
+        return alloc_ops.score(self.cells_with_trend.where("in_band"), self.cfg, missing_slope=None)
 
     @cached_property
     def allocation_as_written(self) -> DataFrame:
