@@ -118,10 +118,7 @@ def cell_totals_with_trend(groups: DataFrame, series: DataFrame, cfg: RunConfig)
             .withColumn("in_band", in_band("rpm", cfg.rpm_lo, cfg.rpm_hi)))
 
 
-def cell_totals_deduped(days: DataFrame, groups: DataFrame, runs: AsOfRange, cfg: RunConfig) -> DataFrame:
-    """The legacy period union: daily revenue sums and floored window
-    delivery sums are projected to cell + measures, and identical projected
-    rows count once, so equal daily revenue amounts collapse."""
+def _deduped_rows(days: DataFrame, groups: DataFrame, runs: AsOfRange, cfg: RunConfig) -> DataFrame:
     zero_rev = F.lit(0).cast(REVENUE_TYPE)
     rev = (spread_over_runs(days, "day", runs, cfg.days).where(F.col("revenue_rows") > 0)
            .select("as_of", market_of("country", cfg).alias("market"), "advertiser", "age_bucket", "platform",
@@ -129,16 +126,42 @@ def cell_totals_deduped(days: DataFrame, groups: DataFrame, runs: AsOfRange, cfg
                    F.lit(0).cast("long").alias("receives"), F.lit(0).cast("long").alias("clicks")))
     dl = groups.where("has_delivery").select("as_of", *CELL, zero_rev.alias("revenue"),
                                              F.col("receives").cast("long"), F.col("clicks").cast("long"))
-    projected = rev.unionByName(dl).distinct()
-    grouped = (projected.groupBy("as_of", *CELL)
+    return rev.unionByName(dl).distinct()
+
+
+def _deduped_cells(rows: DataFrame, cfg: RunConfig, *extra) -> DataFrame:
+    grouped = (rows.groupBy("as_of", *CELL)
                .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(REVENUE_TYPE).alias("revenue"),
                     F.sum("receives").cast("long").alias("receives"),
-                    F.sum("clicks").cast("long").alias("clicks")))
+                    F.sum("clicks").cast("long").alias("clicks"), *extra))
+    if extra:
+        grouped = grouped.where(F.col("_period_rows") > 0).drop("_period_rows")
     return (grouped.where(known_advertiser(cfg))
             .withColumn("rpm", rpm("revenue", "receives", cfg.per))
             .withColumn("in_band", in_band("rpm", cfg.rpm_lo, cfg.rpm_hi)))
 
 
+def cell_totals_deduped(days: DataFrame, groups: DataFrame, runs: AsOfRange, cfg: RunConfig) -> DataFrame:
+    """The legacy period union: daily revenue sums and floored window
+    delivery sums are projected to cell + measures, and identical projected
+    rows count once, so equal daily revenue amounts collapse."""
+    return _deduped_cells(_deduped_rows(days, groups, runs, cfg), cfg)
+
+
+def cell_totals_deduped_with_trend(days: DataFrame, groups: DataFrame, daily: DataFrame, runs: AsOfRange,
+                                   cfg: RunConfig) -> DataFrame:
+    """``cell_totals_deduped`` plus the slope of ``daily`` (rows with rpm and
+    day_index), in one aggregation as in ``cell_totals_with_trend``."""
+    period_rows = (_deduped_rows(days, groups, runs, cfg)
+                   .withColumn("_y", F.lit(None).cast("double")).withColumn("_x", F.lit(None).cast("int"))
+                   .withColumn("_p", F.lit(1)))
+    daily_rows = daily.select("as_of", *CELL, F.lit(None).cast(REVENUE_TYPE).alias("revenue"),
+                              F.lit(None).cast("long").alias("receives"), F.lit(None).cast("long").alias("clicks"),
+                              F.col("rpm").alias("_y"), F.col("day_index").alias("_x"), F.lit(0).alias("_p"))
+    return _deduped_cells(period_rows.unionByName(daily_rows), cfg,
+                          F.regr_slope("_y", "_x").alias("slope"), F.sum("_p").alias("_period_rows"))
+
+
 def period_rpm(cells: DataFrame) -> DataFrame:
     """Cells inside the accepted RPM band."""
     return cells.where("in_band").select("as_of", *CELL, "revenue", "receives", "rpm")

@@ -155,4 +155,6 @@ class AllocationPlan:
 
     @cached_property
     def allocation_as_written(self) -> DataFrame:
-        return alloc_ops.allocate(self.period_deduped, self.slopes_pooled, self.cfg, missing_slope=0.0)
+        cells = cell_ops.cell_totals_deduped_with_trend(self.days, self.period_groups, self.daily_pooled,
+                                                        self.runs, self.cfg)
+        return alloc_ops.score(cells.where("in_band"), self.cfg, missing_slope=0.0)
