@@ -269,14 +269,17 @@ def allocation_change(allocation_two_days: DataFrame, prev_as_of, curr_as_of) ->
 GRID_METRICS = ("rpm", "share", "slope", "alloc_by_slope", "alloc_by_rpm")
 
 
+def dimension_values(allocation: DataFrame, dim: str) -> DataFrame:
+    """Distinct values (NULL included) of one dimension per run and market."""
+    return allocation.select("as_of", "market", dim).distinct()
+
+
 def dense_grid(allocation: DataFrame, metrics: Sequence[str] = GRID_METRICS) -> DataFrame:
     """Every advertiser x bucket x platform seen within a market (NULL a
     value), with the allocation where the cell has one.  The product is
     formed by equi-joins on the market, so it is exactly the output."""
     keys = ["as_of", "market"]
-    adv = allocation.select(*keys, "advertiser").distinct()
-    bkt = allocation.select(*keys, "age_bucket").distinct()
-    plt = allocation.select(*keys, "platform").distinct()
+    adv, bkt, plt = (dimension_values(allocation, dim) for dim in ("advertiser", "age_bucket", "platform"))
     grid = adv.join(bkt, keys).join(plt, keys)
     data = allocation.select("as_of", *CELL, *metrics, F.lit(True).alias("has_data"))
     joined = null_safe_join(grid, data, ["as_of", *CELL])
