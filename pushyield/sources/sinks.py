@@ -71,9 +71,23 @@ def read_daily_series(spark: SparkSession, path: str) -> DataFrame:
     return placed.select("market", "position", *SERIES_SOURCE)
 
 
+def _name_parts_json(spark: SparkSession, path: str) -> None:
+    """Give the text part files just written under ``path`` a .json name."""
+    sc = spark.sparkContext
+    jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    for status in fs.globStatus(sc._jvm.org.apache.hadoop.fs.Path(path + "/**/part-*.txt")) or []:
+        src = status.getPath()
+        fs.rename(src, sc._jvm.org.apache.hadoop.fs.Path(src.getParent(), src.getName()[:-4] + ".json"))
+    for status in fs.globStatus(sc._jvm.org.apache.hadoop.fs.Path(path + "/part-*.txt")) or []:
+        src = status.getPath()
+        fs.rename(src, sc._jvm.org.apache.hadoop.fs.Path(src.getParent(), src.getName()[:-4] + ".json"))
+
+
 def write_documents(documents: DataFrame, path: str) -> None:
-    """One JSON text file per market folder."""
+    """One JSON file per market folder."""
     documents.select("market", "document").write.mode("overwrite").partitionBy("market").text(path)
+    _name_parts_json(documents.sparkSession, path)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -81,8 +95,9 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_combined(combined: DataFrame, path: str) -> None:
-    """The combined document as a single text file."""
+    """The combined document as a single JSON file."""
     combined.select("document").coalesce(1).write.mode("overwrite").text(path)
+    _name_parts_json(combined.sparkSession, path)
 
 
 def read_combined(spark: SparkSession, path: str) -> DataFrame:

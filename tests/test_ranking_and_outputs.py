@@ -127,7 +127,7 @@ def test_rerun_replaces_outputs(spark, sf01, scratch):
     def snapshot():
         out = {}
         for f in glob.glob(os.path.join(scratch, "**", "*"), recursive=True):
-            if os.path.isfile(f) and f.endswith((".csv", ".txt")):
+            if os.path.isfile(f) and f.endswith((".csv", ".json")):
                 out.setdefault(os.path.dirname(f), []).append(open(f).read())
         tables = [sorted((tuple(r) for r in spark.read.parquet(p).collect()), key=repr)
                   for p in (paths.allocation_table, paths.daily_table)]
