@@ -491,3 +491,10 @@ def allocation_run(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_A
     from pushyield.plans.allocation_run import run_allocation, run_manifest
     paths = run_allocation(spark, folder, out or run_folder(spark, "allocation_run"), as_of=to_date(as_of))
     return run_manifest(spark, paths)
+
+
+def allocation_reconciliation(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Standard allocation beside the legacy reading per cell, with deltas,
+    to explain differences from old reports; both come from one plan."""
+    p = _plan(spark, folder, as_of)
+    return reports.allocation_reconciliation(p.allocation, p.allocation_as_written).drop("as_of")

@@ -284,3 +284,25 @@ def dense_grid(allocation: DataFrame, metrics: Sequence[str] = GRID_METRICS) ->
     data = allocation.select("as_of", *CELL, *metrics, F.lit(True).alias("has_data"))
     joined = null_safe_join(grid, data, ["as_of", *CELL])
     return joined.select("as_of", *CELL, F.coalesce("has_data", F.lit(False)).alias("has_data"), *metrics)
+
+
+def allocation_reconciliation(standard: DataFrame, legacy: DataFrame) -> DataFrame:
+    """The standard allocation beside the legacy reading, per cell of either
+    (NULL keys matching), with the differences: one union and one regrouping,
+    no join."""
+    tagged = (standard.select("as_of", *CELL, "rpm", "alloc_by_rpm", F.lit(True).alias("_std"))
+              .unionByName(legacy.select("as_of", *CELL, "rpm", "alloc_by_rpm", F.lit(False).alias("_std"))))
+    std, leg = F.col("_std"), ~F.col("_std")
+    merged = (tagged.groupBy("as_of", *CELL)
+              .agg(F.max(F.when(std, F.col("rpm"))).alias("rpm"),
+                   F.max(F.when(leg, F.col("rpm"))).alias("rpm_as_written"),
+                   F.max(F.when(std, F.col("alloc_by_rpm"))).alias("alloc_by_rpm"),
+                   F.max(F.when(leg, F.col("alloc_by_rpm"))).alias("alloc_by_rpm_as_written"),
+                   F.max(std).alias("_in_std"), F.max(leg).alias("_in_leg")))
+    presence = (F.when(F.col("_in_std") & F.col("_in_leg"), F.lit("both"))
+                 .when(F.col("_in_std"), F.lit("standard_only")).otherwise(F.lit("as_written_only")))
+    return merged.select("as_of", *CELL, "rpm", "rpm_as_written",
+                         (F.col("rpm") - F.col("rpm_as_written")).alias("rpm_delta"),
+                         "alloc_by_rpm", "alloc_by_rpm_as_written",
+                         (F.col("alloc_by_rpm") - F.col("alloc_by_rpm_as_written")).alias("alloc_delta"),
+                         presence.alias("presence"))

@@ -76,3 +76,18 @@ def test_backtest_matches_definition(spark, sf01):
             assert got[k]["actual_rpm"] is None
         else:
             assert got[k]["actual_rpm"] == pytest.approx(actual)
+
+
+def test_reconciliation_pairs_both_readings(spark, sf01):
+    rec = {_key(r): r for r in jobs.allocation_reconciliation(spark, sf01).collect()}
+    std = {_key(r): r for r in jobs.allocation(spark, sf01).collect()}
+    leg = {_key(r): r for r in jobs.allocation_as_written(spark, sf01).collect()}
+    assert set(rec) == set(std) | set(leg)
+    for k, r in rec.items():
+        assert r["presence"] == ("both" if k in std and k in leg else "standard_only" if k in std else "as_written_only")
+        if k in std:
+            assert r["alloc_by_rpm"] == pytest.approx(std[k]["alloc_by_rpm"])
+        if k in leg:
+            assert r["rpm_as_written"] == pytest.approx(leg[k]["rpm"])
+        if k in std and k in leg:
+            assert r["rpm_delta"] == pytest.approx(std[k]["rpm"] - leg[k]["rpm"])
