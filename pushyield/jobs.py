@@ -498,3 +498,10 @@ def allocation_reconciliation(spark: SparkSession, folder: str, as_of: DateLike
     to explain differences from old reports; both come from one plan."""
     p = _plan(spark, folder, as_of)
     return reports.allocation_reconciliation(p.allocation, p.allocation_as_written).drop("as_of")
+
+
+def trend_alerts(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF, max_slope: float = -0.1,
+                 min_r_squared: float = 0.5, min_points: int = 7) -> DataFrame:
+    """Cells whose daily RPM is falling steadily, with their current share."""
+    p = _plan(spark, folder, as_of)
+    return reports.trend_alerts(p.fit, p.allocation, max_slope, min_r_squared, min_points).drop("as_of")

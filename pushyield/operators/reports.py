@@ -306,3 +306,15 @@ def allocation_reconciliation(standard: DataFrame, legacy: DataFrame) -> DataFra
                          "alloc_by_rpm", "alloc_by_rpm_as_written",
                          (F.col("alloc_by_rpm") - F.col("alloc_by_rpm_as_written")).alias("alloc_delta"),
                          presence.alias("presence"))
+
+
+def trend_alerts(fit: DataFrame, allocation: DataFrame, max_slope: float, min_r_squared: float,
+                 min_points: int) -> DataFrame:
+    """Cells whose daily RPM falls by more than ``-max_slope`` per day on a
+    fit with at least ``min_points`` days and R² of ``min_r_squared``, with
+    the traffic share the allocation currently gives them."""
+    falling = fit.where((F.col("slope") < F.lit(max_slope)) & (F.col("r_squared") >= F.lit(min_r_squared))
+                        & (F.col("points") >= F.lit(min_points)))
+    shares = allocation.select("as_of", *CELL, "share", "alloc_by_rpm")
+    return null_safe_join(falling, shares, ["as_of", *CELL]).select(
+        "as_of", *CELL, "points", "mean_rpm", "slope", "r_squared", "share", "alloc_by_rpm")

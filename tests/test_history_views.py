@@ -91,3 +91,15 @@ def test_reconciliation_pairs_both_readings(spark, sf01):
             assert r["rpm_as_written"] == pytest.approx(leg[k]["rpm"])
         if k in std and k in leg:
             assert r["rpm_delta"] == pytest.approx(std[k]["rpm"] - leg[k]["rpm"])
+
+
+def test_trend_alerts_select_falling_cells(spark, sf01):
+    alerts = {_key(r): r for r in jobs.trend_alerts(spark, sf01, max_slope=-0.02, min_r_squared=0.1,
+                                                   min_points=3).collect()}
+    fit = jobs.trend_fit_stats(spark, sf01).collect()
+    alloc = {_key(r): r for r in jobs.allocation(spark, sf01).collect()}
+    want = {_key(r) for r in fit if r["slope"] is not None and r["slope"] < -0.02
+            and r["r_squared"] is not None and r["r_squared"] >= 0.1 and r["points"] >= 3}
+    assert want and set(alerts) == want
+    for k, r in alerts.items():
+        assert r["share"] == (alloc[k]["share"] if k in alloc else None)
