@@ -471,7 +471,7 @@ def incremental_daily_rpm_refresh(spark: SparkSession, folder: str, out: str | N
                                   batch_days: int = 7) -> DataFrame:
     """Keep a daily RPM table current by recomputing only touched days."""
     from pushyield.operators.lookups import check_lookups
-    from pushyield.plans.incremental import refresh_daily_rpm
+    from pushyield.plans.incremental import read_daily_rpm, refresh_daily_rpm
     from pushyield.plans.merges import clock_cutoffs
     tables = load_tables(spark, folder)
     lookups = check_lookups(tables.widget_buckets, tables.age_ranges)
@@ -481,7 +481,7 @@ def incremental_daily_rpm_refresh(spark: SparkSession, folder: str, out: str | N
              .unionByName(tables.delivery.select(F.col("ingested_at").alias("t"))))
     for cut in clock_cutoffs(loads, "t", dt.timedelta(days=batch_days)):
         refresh_daily_rpm(spark, tables, lookups, cfg, path, cut)
-    return spark.read.parquet(path).select("date", "market", "advertiser", "age_bucket", "platform", "rpm")
+    return read_daily_rpm(spark, path)
 
 
 def allocation_run(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF,

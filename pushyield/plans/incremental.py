@@ -3,7 +3,9 @@
 Each run reads only the rows loaded since the previous run, finds the days
 they touch (revenue date, delivery business day), recomputes the daily RPM
 rows of exactly those days from every row loaded so far, and overwrites
-those day partitions.  The daily rows of a day depend only on that day's
+those day partitions (a marker row per touched day makes the overwrite
+replace a day even when none of its rows remain).  The daily rows of a day
+depend only on that day's
 facts (the volume floor is per day), so untouched days never change and the
 final table does not depend on how loads were grouped into runs.
 """
@@ -57,8 +59,20 @@ def refresh_daily_rpm(spark: SparkSession, tables: Tables, lookups: CheckedLooku
                   .unionByName(new_del.select(business_date("timeslice", cfg).alias("d"))).distinct())
     touched = sorted(r["d"] for r in touched_df.collect() if r["d"] is not None)
     if touched:
-        rows = daily_rows_for_days(seen, lookups, cfg, touched)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rows = daily_rows_for_days(seen, lookups, cfg, touched).withColumn("day_marker", F.lit(False))
+        # One marker row per touched day, so the overwrite replaces every
+        # touched day's partition, also a day whose rows all disappeared.
+        markers = (spark.createDataFrame([(d,) for d in touched], "date date")
+                   .select("date", *[F.lit(None).cast(t).alias(c) for c, t in
+                                     (("market", "string"), ("advertiser", "string"), ("age_bucket", "string"),
+                                      ("platform", "string"), ("rpm", "double"))],
+                           F.lit(True).alias("day_marker")))
+        (rows.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(table_path))
     mark_applied(spark, log_path, cutoff)
     return touched
+
+
+def read_daily_rpm(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored daily RPM rows, without the day markers."""
+    return spark.read.parquet(table_path).where(~F.col("day_marker")).select(*DAILY_COLUMNS)

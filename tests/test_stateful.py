@@ -10,7 +10,7 @@ from pushyield.config import RunConfig
 from pushyield.operators.lookups import check_lookups
 from pushyield.plans.allocation_plan import AllocationPlan
 from pushyield.plans.history import backfill_history, read_history
-from pushyield.plans.incremental import refresh_daily_rpm
+from pushyield.plans.incremental import read_daily_rpm, refresh_daily_rpm
 from pushyield.plans.merges import clock_cutoffs, delivery_grain_form, delivery_table, latest_per_key
 from pushyield.plans.merges import revenue_line_form, revenue_table
 from pushyield.sources.tables import load_tables
@@ -69,7 +69,7 @@ def test_incremental_refresh_equals_full_daily(spark, sf01, scratch):
     for cut in cuts:
         refresh_daily_rpm(spark, t, lookups, cfg, path, cut)
     assert refresh_daily_rpm(spark, t, lookups, cfg, path, cuts[-1]) == []  # nothing new
-    got = spark.read.parquet(path).select("date", "market", "advertiser", "age_bucket", "platform", "rpm")
+    got = read_daily_rpm(spark, path)
     plan = AllocationPlan(t, cfg.with_(days=120, as_of=dt.date(2024, 4, 20)), None, lookups)
     full = plan.daily_cells.where("rpm < 15 AND advertiser IN ('NetA', 'NetB', 'NetC', 'NetD')").select(*got.columns)
     assert _same(got, full) is None
@@ -101,3 +101,19 @@ def test_registered_merge_jobs_run(spark, sf01, scratch):
     df = jobs.revenue_latest_merge(spark, sf01, out=scratch, batch_days=30)
     lines = ["date", "country", "offer_type", "revenuestream", "widget_id", "platform", "category"]
     assert df.count() == df.select(*lines).distinct().count()
+
+
+def test_refresh_clears_a_day_whose_rows_vanish(spark, scratch):
+    """A later load that lifts a day's RPM out of the band removes its row."""
+    from tests.fixtures import AS_OF, day, del_row, hour, rev_row, tables
+    first = rev_row(day(3), "NetA", 1.0)
+    late = rev_row(day(3), "NetA", 20.0)
+    late = late[:-1] + (late[-1] + dt.timedelta(days=5),)  # loaded five days later
+    t = tables(spark, [first, late], [del_row(hour(day(3)), "NetA", 1000)])
+    lookups = check_lookups(t.widget_buckets, t.age_ranges)
+    path = os.path.join(scratch, "daily")
+    cfg = RunConfig(as_of=AS_OF)
+    refresh_daily_rpm(spark, t, lookups, cfg, path, first[-1])
+    assert read_daily_rpm(spark, path).count() == 1
+    refresh_daily_rpm(spark, t, lookups, cfg, path, late[-1])
+    assert read_daily_rpm(spark, path).count() == 0
