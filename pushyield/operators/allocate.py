@@ -44,15 +44,15 @@ def score(period_with_slope: DataFrame, cfg: RunConfig, missing_slope: float | N
     base = F.lit(float(cfg.base))
     trend = F.when(F.col("advertiser").isin(list(cfg.trend_advertisers)), F.col("slope"))
     slope = trend if missing_slope is None else F.coalesce(trend, F.lit(float(missing_slope)))
-    shared = (period_with_slope.select("as_of", *CELL, "rpm", slope.cast("double").alias("slope"))
-              .withColumn("share", F.try_divide(F.col("rpm"), F.sum("rpm").over(seg))))
-    scored = (shared
-              .withColumn("score_linear", F.col("share") * (base + F.col("slope")) / base)
-              .withColumn("score_quadratic", F.col("share") * F.col("share") * (base + F.col("slope")) / base))
-    return (scored
-            .withColumn("alloc_by_slope", F.try_divide(F.col("score_linear"), F.sum("score_linear").over(seg)))
-            .withColumn("alloc_by_rpm", F.try_divide(F.col("score_quadratic"), F.sum("score_quadratic").over(seg)))
-            .select("as_of", *ALLOCATION_COLUMNS))
+    shared = period_with_slope.select("as_of", *CELL, "rpm", slope.cast("double").alias("slope"),
+                                      F.try_divide(F.col("rpm"), F.sum("rpm").over(seg)).alias("share"))
+    scored = shared.withColumns({
+        "score_linear": F.col("share") * (base + F.col("slope")) / base,
+        "score_quadratic": F.col("share") * F.col("share") * (base + F.col("slope")) / base})
+    return scored.select(
+        "as_of", *ALLOCATION_COLUMNS[:-2],
+        F.try_divide(F.col("score_linear"), F.sum("score_linear").over(seg)).alias("alloc_by_slope"),
+        F.try_divide(F.col("score_quadratic"), F.sum("score_quadratic").over(seg)).alias("alloc_by_rpm"))
 
 
 def slope_share(allocation: DataFrame) -> DataFrame:

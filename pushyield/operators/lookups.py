@@ -168,9 +168,9 @@ def attach_widget_bucket(revenue: DataFrame, lookups: CheckedLookups) -> DataFra
     """Left-join each revenue row to its placement's age bucket (NULL when
     the placement is unknown).  Keys compare right-trimmed, ignoring case."""
     side = lookups.widget_side()
-    keyed = revenue.withColumn("_k_rs", fold("revenuestream")).withColumn("_k_w", fold("widget_id"))
-    return (keyed.join(side, ["_k_rs", "_k_w"], "left")
-            .withColumnRenamed("_bucket", "age_bucket").drop("_k_rs", "_k_w"))
+    keyed = revenue.withColumns({"_k_rs": fold("revenuestream"), "_k_w": fold("widget_id")})
+    joined = keyed.join(side, ["_k_rs", "_k_w"], "left")
+    return joined.select(*[c for c in revenue.columns if c != "age_bucket"], F.col("_bucket").alias("age_bucket"))
 
 
 def attach_age_bucket(delivery: DataFrame, lookups: CheckedLookups, age_col: str = "age_days") -> DataFrame:
@@ -178,6 +178,6 @@ def attach_age_bucket(delivery: DataFrame, lookups: CheckedLookups, age_col: str
     side = lookups.range_side()
     keyed = delivery.withColumn("_bin", F.floor(F.col(age_col) / F.lit(lookups.bin_days)).cast("long"))
     cond = ((keyed["_bin"] == side["_bin"]) & (keyed[age_col] >= side["_lo"]) & (keyed[age_col] < side["_hi"]))
-    return (keyed.join(side, cond, "left")
-            .drop(side["_bin"]).drop(keyed["_bin"]).drop("_lo", "_hi")
-            .withColumnRenamed("_range_bucket", "age_bucket"))
+    joined = keyed.join(side, cond, "left")
+    return joined.select(*[keyed[c] for c in delivery.columns if c != "age_bucket"],
+                         side["_range_bucket"].alias("age_bucket"))

@@ -72,7 +72,9 @@ def normalize_revenue(revenue: DataFrame, cfg: RunConfig) -> DataFrame:
         "revenue",
         "loaded_at",
     )
-    return market_bucket(advertiser_relabel(r, cfg), cfg)
+    label = F.when(F.col("offer_type") == F.lit(cfg.indirect_offer), F.lit(cfg.indirect_label)) \
+             .otherwise(F.col("revenuestream"))
+    return r.withColumns({"advertiser": canonical_name(label, names), "market": market_of("country", cfg)})
 
 
 def prepare_revenue(revenue: DataFrame, lookups: CheckedLookups, cfg: RunConfig,
