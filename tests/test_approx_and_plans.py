@@ -71,3 +71,17 @@ def test_facts_are_shuffled_once_for_period_and_trend(spark, sf01):
     df = jobs.allocation(spark, sf01)
     df.collect()
     assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sampled_rpm_is_exact_at_full_fraction_and_close_at_half(spark, sf01):
+    from pushyield.operators.cells import known_advertiser
+    plan = AllocationPlan.from_folder(spark, sf01, RunConfig())
+    rev = {r[0]: float(r[1]) for r in plan.revenue_prepared.groupBy("market").agg(F.sum("revenue")).collect()}
+    rec = {r[0]: r[1] for r in plan.delivery_prepared.where(known_advertiser(plan.cfg))
+           .groupBy("market").agg(F.sum("receives")).collect()}
+    full = {r["market"]: r for r in jobs.sampled_rpm_estimate(spark, sf01, fraction=1.0).collect()}
+    for m, r in full.items():
+        assert abs(r["rpm"] - 1000 * rev[m] / rec[m]) < 1e-9 * max(1.0, r["rpm"])
+    half = {r["market"]: r["rpm"] for r in jobs.sampled_rpm_estimate(spark, sf01, fraction=0.5).collect()}
+    for m in ("US", "Other"):
+        assert abs(half[m] - full[m]["rpm"]) / full[m]["rpm"] < 0.25
