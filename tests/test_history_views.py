@@ -103,3 +103,16 @@ def test_trend_alerts_select_falling_cells(spark, sf01):
     assert want and set(alerts) == want
     for k, r in alerts.items():
         assert r["share"] == (alloc[k]["share"] if k in alloc else None)
+
+
+def test_history_job_rows_equal_each_days_allocation(spark, sf01, scratch):
+    from pyspark.sql import functions as F
+
+    from tests.compare import same_rows
+    first, last = dt.date(2024, 3, 1), dt.date(2024, 3, 3)
+    hist = jobs.allocation_history(spark, sf01, first, last, out=scratch)
+    assert {r[0] for r in hist.select("as_of").distinct().collect()} == {first, first + dt.timedelta(days=1), last}
+    for d in (first, last):
+        part = hist.where(F.col("as_of") == F.lit(d)).drop("as_of")
+        single = jobs.allocation(spark, sf01, d).select(*part.columns)
+        assert same_rows([tuple(r) for r in part.collect()], [tuple(r) for r in single.collect()]) is None
