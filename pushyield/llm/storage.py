@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pushyield.session import run_folder
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
+def stored(rows: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write rows once as Parquet below spark.checkpoint.dir and read them back.
 
     Later steps then neither repeat the work nor depend on a lost executor, and
     read only the columns they use.
     """
     folder = run_folder(rows.sparkSession, name)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
