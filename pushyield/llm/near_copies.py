@@ -149,7 +149,8 @@ def _confirmed_links(documents: DataFrame, copies: DataFrame, words: int, percen
     def shingles(part: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
         return [pa.array([s.tobytes() for s in shingle_sets(data, offsets, words)], pa.binary())]
 
-    texts = documents.select("doc_id", "text").join(place, "doc_id")
+    # candidates grow with the corpus, so they are never broadcast; hashing them spares sorting the texts
+    texts = documents.select("doc_id", "text").join(place.hint("shuffle_hash"), "doc_id")
     sets = with_results(texts, "text", ["doc_id", "big", "tasks"], "shingles binary", shingles)
 
     def compare(table: pa.Table) -> pa.Table:
