@@ -14,19 +14,21 @@ edge into each position passes, and the result equals that of joining in order.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pushyield.llm.batches import with_results
-from pushyield.llm.segments import SegmentCodes, ragged
+from pushyield.llm.segments import SegmentCodes, ragged, remembered
 
 #: Compared characters of a suffix; no piece may be longer.
 LONGEST = 16
+#: Segments that are indexed at once; more take more memory, fewer repeat the search for all pieces.
+INDEXED_SEGMENTS = 40_000
 NEVER = np.int64(2**40)
 _SPACE = "▁"
 
@@ -147,6 +149,10 @@ class PieceEncoder:
 
     def encode(self, segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all segments end to end and each one's number of ids."""
+        groups = [self._encode(segments[k:k + INDEXED_SEGMENTS]) for k in range(0, len(segments), INDEXED_SEGMENTS)]
+        return tuple(np.concatenate(x) for x in zip(*groups))
+
+    def _encode(self, segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         joined = np.frombuffer("\0".join(s.decode() for s in segments).encode("utf-32-le"), np.uint32).astype(np.int64)
         # the separator is no piece; a segment holds a null character only alone
         lengths = np.array([len(s.decode()) for s in segments])
@@ -231,46 +237,46 @@ def _space_run(length: int, pieces: dict[int, int]) -> np.ndarray:
     return np.array([pieces[n] for n in parts], np.int64)
 
 
-def encode_pieces(documents: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Kept columns and ids, the piece ids of every whole text; null and empty texts have none."""
-    joinable, memory = joinable_bytes(model), []
+class PieceDecoder:
+    """Turns piece ids back into text."""
+
+    def __init__(self, model: PieceModel) -> None:
+        raw = [p.replace(_SPACE, " ").encode() for p in model.pieces]
+        for value, i in enumerate(model.byte_ids):
+            raw[i] = bytes([value])
+        self.lengths, self.letters = np.array([len(x) for x in raw]), np.frombuffer(b"".join(raw), np.uint8)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of some ids, without the space that the model puts before it."""
+        return self.letters[ragged(self.starts[ids], self.lengths[ids])].tobytes()[1:].decode(errors="replace")
+
+
+def encode_pieces(documents: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",), decoded: bool = False) -> DataFrame:
+    """Kept columns, ids (the piece ids of every whole text) and on request decoded, the text made from these ids.
+
+    Null and empty texts have no ids and decode to an empty text.  The model
+    cannot tell its own space mark from a space, so decoded has a space there.
+    """
+    joinable, decoder = joinable_bytes(model), PieceDecoder(model)
+    key = sha256("\n".join(model.pieces).encode()).digest()
 
     def encode(part: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
-        if not memory:
-            memory.append(SegmentCodes(PieceEncoder(model).encode))
         raw = data.tobytes()
         # the model puts a space before each text, and reads its own space mark as a space
-        texts = [re.sub(_SPACE.encode(), b" ", b" " + raw[a:b]) if b > a else b"" for a, b in zip(offsets[:-1], offsets[1:])]
+        texts = [(b" " + raw[a:b]).replace(_SPACE.encode(), b" ") if b > a else b"" for a, b in zip(offsets[:-1], offsets[1:])]
         data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in texts])])
         cut = np.ones(len(data), bool)
         cut[1:] = ~joinable[data[:-1], data[1:]]
         cut[offsets[:-1][offsets[:-1] < len(data)]] = True
         start = np.flatnonzero(cut)
-        ids, lengths = memory[0].lookup(data, start, np.append(start[1:], len(data))[:len(start)])
+        codes = remembered(key, lambda: SegmentCodes(PieceEncoder(model).encode))
+        ids, lengths = codes.lookup(data, start, np.append(start[1:], len(data))[:len(start)])
         bounds = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(start, offsets)]
-        return [pa.array([join_spaces(ids[a:b], model).astype(np.int32) for a, b in zip(bounds[:-1], bounds[1:])], pa.list_(pa.int32()))]
-
-    return with_results(documents, "text", keep, "ids array<int>", encode)
-
-
-def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """All columns and decoded, the text that ids stand for; the space before the text is dropped."""
-    from pyspark.sql.types import StructType
-
-    raw = [p.replace(_SPACE, " ").encode() for p in model.pieces]
-    for value, i in enumerate(model.byte_ids):
-        raw[i] = bytes([value])
-    lengths, letters = np.array([len(x) for x in raw]), np.frombuffer(b"".join(raw), np.uint8)
-    starts = np.cumsum(lengths) - lengths
-    columns = [c for c in encoded.columns if c != "decoded"]
-    schema = StructType([*encoded.select(columns).schema.fields, *StructType.fromDDL("decoded string").fields])
-
-    def decode(batches):
-        for batch in batches:
-            texts = []
-            for ids in batch.column("ids"):
-                own = ids.values.to_numpy() if ids.is_valid else np.zeros(0, np.int32)
-                texts.append(letters[ragged(starts[own], lengths[own])].tobytes()[1:].decode(errors="replace"))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
+        rows = [join_spaces(ids[a:b], model).astype(np.int32) for a, b in zip(bounds[:-1], bounds[1:])]
+        results = [pa.array(rows, pa.list_(pa.int32()))]
+        if decoded:
+            results.append(pa.array([decoder.decode(row) for row in rows], pa.string()))
+        return results
 
-    return encoded.select(columns).mapInArrow(decode, schema)
+    return with_results(documents, "text", keep, "ids array<int>" + ", decoded string" * decoded, encode)

@@ -44,7 +44,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document and the text they decode to."""
     model = pieces.load_pieces(vocabulary("piece_bpe_32k.model"))
-    return pieces.decode_pieces(pieces.encode_pieces(table(spark, folder, "documents"), model), model)
+    return pieces.encode_pieces(table(spark, folder, "documents"), model, decoded=True)
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

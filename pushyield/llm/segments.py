@@ -7,15 +7,17 @@ are looked up for every other occurrence.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Hashable
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 
 from pushyield.llm.words import word_hashes
 
-#: Distinct segments that a task remembers before it starts anew.
-REMEMBERED = 600_000
+#: Distinct segments that a worker process remembers before it starts anew.
+REMEMBERED = 800_000
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -24,6 +26,14 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - before, lengths)
 
 
+def remembered(key: Hashable, make: Callable[[], SegmentCodes]) -> SegmentCodes:
+    """What make returns, kept for later tasks of the same Python worker process; only the last key is kept."""
+    memory = sys.modules.setdefault("pushyield_worker_memory", SimpleNamespace(key=None, value=None))
+    if memory.key != key:
+        memory.key, memory.value = key, make()
+    return memory.value
+
+
 class SegmentCodes:
     """Remembers the ids of segments; encode gets new ones and returns their ids end to end, and their numbers of ids."""
 

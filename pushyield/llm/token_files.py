@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from hashlib import sha256 as hash_of
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pushyield.llm.batches import with_results
-from pushyield.llm.segments import SegmentCodes, ragged
+from pushyield.llm.segments import SegmentCodes, ragged, remembered
 from pushyield.llm.storage import stored
 from pushyield.llm.words import word_borders
 
@@ -132,20 +134,21 @@ def tokenize(documents: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
         definition = file.read()
     from tokenizers import Tokenizer
     width = "<u2" if max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
-    memory: list[SegmentCodes] = []
+    key = hash_of(definition.encode()).digest()
 
-    def encode(part: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
-        if not memory:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            tokenizer = Tokenizer.from_str(definition)
+    def segment_codes() -> SegmentCodes:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = Tokenizer.from_str(definition)
+
+        def encode_segments(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+            found = [x.ids for x in tokenizer.encode_batch_fast([s.decode() for s in segments], add_special_tokens=False)]
+            return np.fromiter(chain.from_iterable(found), np.int32), np.array([len(ids) for ids in found], np.int64)
 
-            def encode_segments(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-                found = [x.ids for x in tokenizer.encode_batch_fast([s.decode() for s in segments], add_special_tokens=False)]
-                return np.array([i for ids in found for i in ids], np.int32), np.array([len(ids) for ids in found], np.int64)
+        return SegmentCodes(encode_segments)
 
-            memory.append(SegmentCodes(encode_segments))
+    def encode(part: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
         lower, start, end, first = visible_segments(data, offsets)
-        ids, lengths = memory[0].lookup(lower, start, end)
+        ids, lengths = remembered(key, segment_codes).lookup(lower, start, end)
         bounds = np.concatenate([[0], np.cumsum(lengths)])[first]
         return [pa.array([ids[a:b].astype(width).tobytes() + last for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())]
 
