@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Hashable
+from itertools import repeat
 from types import SimpleNamespace
 
 import numpy as np
@@ -53,8 +54,9 @@ class SegmentCodes:
         if len(self.known) > REMEMBERED:
             self.clear()
         keys = hashes.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        if new:
+        place = np.fromiter(map(self.known.get, keys, repeat(-1)), np.int64, len(keys))
+        new = np.flatnonzero(place < 0)
+        if len(new):
             first = np.zeros(len(hashes), np.int64)
             first[codes[::-1]] = np.arange(len(codes))[::-1]
             raw = data.tobytes()
@@ -62,6 +64,7 @@ class SegmentCodes:
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
-            self.known.update(zip((keys[i] for i in new), range(len(self.known), len(self.known) + len(new))))
-        place = np.array([self.known[key] for key in keys], np.int64)[codes]
+            place[new] = np.arange(len(self.known), len(self.known) + len(new))
+            self.known.update(zip(hashes[new].tolist(), place[new].tolist()))
+        place = place[codes]
         return self.ids[ragged(self.starts[place], self.lengths[place])], self.lengths[place]

@@ -109,9 +109,10 @@ class CanonicalCode:
         size = (bits[bounds[1:]] - bits[bounds[:-1]] + 7) // 8
         within = bits[:-1] - np.repeat(bits[bounds[:-1]], counts)
         at = within + np.repeat(8 * (np.cumsum(size) - size), counts)
-        placed = self.codes[ids].astype(np.int64) << (32 - lengths - (at & 7))
-        # codes share no bit, so adding them sets the bits of all
-        data = sum(np.bincount((at >> 3) + k, (placed >> 8 * (3 - k)) & 255, size.sum() + 4) for k in range(4))
+        # a code reaches over so many bytes at most; codes share no bit, so adding them sets the bits of all
+        reach = (self.limit + 14) // 8
+        placed, first = self.codes[ids].astype(np.int64) << (8 * reach - lengths - (at & 7)), at >> 3
+        data = sum(np.bincount(first + k, (placed >> 8 * (reach - 1 - k)) & 255, size.sum() + reach) for k in range(reach))
         return data[:size.sum()].astype(np.uint8), size, within
 
     def decode(self, data: bytes, offsets: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -166,11 +167,10 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str, end_id
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            for row in batch.column(0):
-                found = np.bincount(np.frombuffer(row.as_buffer(), width))
-                if len(found) > len(counts):
-                    counts = np.pad(counts, (0, len(found) - len(counts)))
-                counts[:len(found)] += found
+            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), width))
+            if len(found) > len(counts):
+                counts = np.pad(counts, (0, len(found) - len(counts)))
+            counts[:len(found)] += found
         some = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], names=["id", "n"])
 
