@@ -39,12 +39,13 @@ def row_receives_quantiles(delivery: DataFrame, cfg: RunConfig) -> DataFrame:
 
 
 def distinct_widgets(revenue: DataFrame, cfg: RunConfig, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct earning placements per network and day.  Networks
-    are the ``Net`` + one letter family, matched ignoring case."""
+    """Approximate distinct earning placements per network and day.  The ``Net``
+    + one letter family is matched ignoring case; other networks and a missing
+    one form groups of their own."""
     stream = F.rtrim("revenuestream")
     rows = revenue.where((lower_text("category") == F.lit(cfg.category)) & (F.col("revenue") > 0)
-                         & F.col("widget_id").isNotNull() & stream.rlike("^(?i)net[a-z]$"))
-    canonical = F.concat(F.lit("Net"), F.upper(F.substring(stream, 4, 1)))
+                         & F.col("widget_id").isNotNull())
+    canonical = F.when(stream.rlike("^(?i)net[a-z]$"), F.concat(F.lit("Net"), F.upper(F.substring(stream, 4, 1)))).otherwise(stream)
     return (rows.groupBy("date", canonical.alias("revenuestream"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.approx_count_distinct(F.rtrim("widget_id"), rsd).alias("widgets")))

@@ -50,7 +50,9 @@ def market_documents(allocation: DataFrame, cfg: RunConfig) -> DataFrame:
     lvl2 = lvl3.groupBy("as_of", "market", "advertiser").agg(_sorted_map(_key("age_bucket"), F.col("_m")).alias("_m"))
     lvl1 = lvl2.groupBy("as_of", "market").agg(_sorted_map(_key("advertiser"), F.col("_m")).alias("_m"))
     docs = lvl1.select("as_of", "market", F.to_json(F.create_map(F.col("market"), F.col("_m"))).alias("document"))
-    runs = allocation.select("as_of").distinct()
+    # the run date itself, so that a day without any row has its documents too
+    run_date = allocation.sparkSession.range(1).select(F.lit(cfg.as_of).cast("date").alias("as_of"))
+    runs = allocation.select("as_of").union(run_date).distinct()
     all_markets = runs.select("as_of", F.explode(F.array(*[F.lit(m) for m in cfg.all_markets])).alias("market"))
     empty = F.concat(F.lit('{"'), F.col("market"), F.lit('": {}}'))
     return (all_markets.join(docs, ["as_of", "market"], "left")

@@ -27,6 +27,9 @@ RANGE_BIN_DAYS = 1024
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+ALL_PROBLEMS = ("duplicate_widget", "empty_range", "overlap", "unknown_label")
+
+
 class LookupError_(ValueError):
     """Raised when a lookup would multiply or lose fact rows."""
 
@@ -67,7 +70,8 @@ def lookup_violations(widget_buckets: DataFrame, age_ranges: DataFrame,
              .select(F.lit("age_ranges").alias("lookup"), F.lit("empty_range").alias("problem"),
                      F.col("lo_days").cast("string").alias("item"), F.col("rows")))
 
-    bins = _range_bins(age_ranges, bin_days)
+    copies = age_ranges.groupBy("lo_days", "hi_days", "age_bucket").agg(F.count(F.lit(1)).alias("copies"))
+    bins = _range_bins(age_ranges.distinct(), bin_days)
     a = bins.select(*[F.col(c).alias("a_" + c) for c in bins.columns])
     b = bins.select(*[F.col(c).alias("b_" + c) for c in bins.columns])
     a_key = F.struct("a_lo_days", "a_hi_days", "a_age_bucket")
@@ -75,9 +79,15 @@ def lookup_violations(widget_buckets: DataFrame, age_ranges: DataFrame,
     pairs = (a.join(b, (F.col("a_day_bin") == F.col("b_day_bin"))
                     & (F.col("a_lo_days") < F.col("b_hi_days"))
                     & (F.col("b_lo_days") < F.col("a_hi_days"))
-                    & (a_key < b_key))
+                    & (a_key <= b_key))
              .select("a_lo_days", "a_hi_days", "a_age_bucket", "b_lo_days", "b_hi_days", "b_age_bucket")
              .distinct())
+    for side in ("a", "b"):
+        pairs = pairs.join(copies.select(*[F.col(c).alias(f"{side}_{c}") for c in copies.columns]),
+                           [f"{side}_lo_days", f"{side}_hi_days", f"{side}_age_bucket"])
+    # a range stored n times overlaps itself in n * (n - 1) / 2 pairs
+    times = F.when(a_key == b_key, F.expr("a_copies * (a_copies - 1) div 2")).otherwise(F.col("a_copies") * F.col("b_copies"))
+    pairs = pairs.withColumn("times", times).where("times > 0").withColumn("pair", F.explode(F.sequence(F.lit(1).cast("long"), "times")))
     overlap = pairs.select(
         F.lit("age_ranges").alias("lookup"), F.lit("overlap").alias("problem"),
         F.concat_ws("/", F.least("a_lo_days", "b_lo_days").cast("string"),
@@ -135,13 +145,14 @@ def _fingerprint(df: DataFrame) -> tuple:
 
 
 def check_lookups(widget_buckets: DataFrame, age_ranges: DataFrame,
-                  fatal_problems: tuple[str, ...] = ("duplicate_widget", "overlap"),
+                  fatal_problems: tuple[str, ...] = ALL_PROBLEMS,
                   bin_days: int = RANGE_BIN_DAYS,
                   broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> CheckedLookups:
     """Validate the lookups in one small job and count their sizes.
 
-    Raises LookupError_ when a duplicate placement key or overlapping ranges
-    exist: either would multiply fact rows in the bucket joins.  A check that
+    Raises LookupError_ on any problem: duplicate placement keys and overlapping
+    ranges multiply fact rows in the bucket joins, empty ranges and unknown
+    labels lose or split them.  A check that
     passed is remembered for unchanged lookup files in this process.
     """
     key = (_fingerprint(widget_buckets), _fingerprint(age_ranges), tuple(fatal_problems), bin_days)

@@ -2,11 +2,10 @@
 
 Without a transactional table format, a merge rewrites only the partitions a
 batch touches: the touched partitions of the current table are read, merged
-with the batch (per key, the row with the greatest ordering columns), the
-result is checkpointed to the shared checkpoint folder to cut its lineage
-to the table being replaced, and the touched partitions are overwritten in
-place.  A progress log records the load time applied; a restart resumes
-after it, and re-applying a batch changes nothing.
+with the batch (per key, the row with the greatest ordering columns) and
+replaced in a way that survives a stop at any moment.  A progress log records
+the load time applied; a restart resumes after it, and re-applying a batch
+changes nothing.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pushyield.config import RunConfig
 from pushyield.functions.markets import ntz
 from pushyield.functions.text import canonical_name, lower_text, rtrim, upper_code
 from pushyield.plans.progress import applied_through, mark_applied, path_exists
-from pushyield.session import work_root
+from pushyield.plans.replace import finish_replacement, replace_partitions
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -54,16 +53,15 @@ class LatestRowTable:
 
     def apply(self, batch: DataFrame, through: dt.datetime) -> None:
         """Merge one batch of rows (already in normal form)."""
-        work_root(self.spark)
+        finish_replacement(self.spark, self.path, self.partition_col)
         touched = [r[0] for r in batch.select(self.partition_col).distinct().collect()]
         if touched:
             rows = batch
             if path_exists(self.spark, self.path):
-                current = self.spark.read.parquet(self.path).where(F.col(self.partition_col).isin(touched))
+                current = self.spark.read.schema(batch.schema).parquet(self.path).where(F.col(self.partition_col).isin(touched))
                 rows = current.unionByName(batch)
-            merged = latest_per_key(rows, self.keys, self.order).select(*batch.columns).checkpoint()
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(self.partition_col).parquet(self.path))
+            merged = latest_per_key(rows, self.keys, self.order).select(*batch.columns)
+            replace_partitions(merged, self.path, self.partition_col)
         mark_applied(self.spark, self.log_path, through)
 
     def catch_up(self, source: DataFrame, cutoffs: Sequence[dt.datetime]) -> None:
@@ -81,6 +79,7 @@ class LatestRowTable:
             prev = cut
 
     def read(self) -> DataFrame:
+        finish_replacement(self.spark, self.path, self.partition_col)
         return self.spark.read.parquet(self.path)
 
 

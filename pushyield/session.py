@@ -27,7 +27,8 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for written tables, checkpoints and reports.
 
     Uses the cluster's ``spark.checkpoint.dir``; only when the session names
-    none (a local run or a test) is a fresh local folder created and set.
+    none in a local run or a test is a fresh local folder created and set; a
+    cluster without the setting is refused.
     """
     sc = spark.sparkContext
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
@@ -38,6 +39,8 @@ def work_root(spark: SparkSession) -> str:
     sc_dir = sc.getCheckpointDir()
     if sc_dir:
         return sc_dir
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="pushyield-")
     sc.setCheckpointDir(local)
     return local

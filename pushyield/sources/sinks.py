@@ -1,19 +1,22 @@
 """Writers and read-back of the run's outputs.
 
-Reports are written one folder per market (``market=US/...``).  Rows are
-range-partitioned on (market, position) and sorted inside each task, so the
-part files of a market hold consecutive positions in order and no market has
-to pass through a single task.  Every write overwrites its target, so a rerun
+Reports are written one folder per market (``market=US/...``) with exactly one
+CSV file, which has a header even if the market has no rows.  Report rows are
+one per cell or cell and day, so a market fits one file.  Every write overwrites its target, so a rerun
 for the same run date replaces each output with identical content.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pushyield.config import RunConfig
 from pushyield.operators.ranking import ordered_position
+from pushyield.plans.progress import path_exists
 
 # Column headers of the allocation report spreadsheet, in file order; the
 # first (row index) header is empty.
@@ -38,17 +41,23 @@ _SERIES_SCHEMA = T.StructType(
     + [T.StructField("rpm", T.DoubleType())])
 
 
-def _write_market_csv(df: DataFrame, path: str, position: str, source: list[str], headers: list[str]) -> None:
-    out = (df.repartitionByRange("market", position).sortWithinPartitions("market", position)
+def _write_market_csv(df: DataFrame, path: str, position: str, source: list[str], headers: list[str], markets: Sequence[str]) -> None:
+    spark = df.sparkSession
+    out = (df.repartition(len(markets), "market").sortWithinPartitions("market", position)
            .select("market", *[F.col(s).alias(h) for s, h in zip(source, headers)]))
     out.write.mode("overwrite").partitionBy("market").option("header", True).csv(path)
+    empty = [(m, ",".join(h or '""' for h in headers)) for m in markets if not path_exists(spark, f"{path}/market={m}")]
+    if empty:
+        heads = spark.createDataFrame(empty, "market string, line string").repartition(1)
+        heads.write.mode("append").partitionBy("market").text(path)
+        _rename_text_parts(spark, path, ".csv")
 
 
-def write_allocation_report(allocation: DataFrame, path: str) -> None:
+def write_allocation_report(allocation: DataFrame, path: str, markets: Sequence[str] = RunConfig().all_markets) -> None:
     """One CSV report per market folder, rows numbered from 0 in (age
     bucket, platform, advertiser) order, NULL as an empty field."""
     placed = ordered_position(allocation, ["market"], REPORT_ORDER, "row_index")
-    _write_market_csv(placed, path, "row_index", REPORT_SOURCE, REPORT_HEADERS)
+    _write_market_csv(placed, path, "row_index", REPORT_SOURCE, REPORT_HEADERS, markets)
 
 
 def read_allocation_report(spark: SparkSession, path: str) -> DataFrame:
@@ -56,11 +65,11 @@ def read_allocation_report(spark: SparkSession, path: str) -> DataFrame:
     return df.select("market", *REPORT_SOURCE)
 
 
-def write_daily_series(daily: DataFrame, path: str) -> None:
+def write_daily_series(daily: DataFrame, path: str, markets: Sequence[str] = RunConfig().all_markets) -> None:
     """One CSV per market folder of the daily series in reporting order
     (day, platform, age bucket, advertiser)."""
     placed = ordered_position(daily, ["market"], SERIES_ORDER, "position")
-    _write_market_csv(placed, path, "position", SERIES_SOURCE, SERIES_HEADERS)
+    _write_market_csv(placed, path, "position", SERIES_SOURCE, SERIES_HEADERS, markets)
 
 
 def read_daily_series(spark: SparkSession, path: str) -> DataFrame:
@@ -71,23 +80,23 @@ def read_daily_series(spark: SparkSession, path: str) -> DataFrame:
     return placed.select("market", "position", *SERIES_SOURCE)
 
 
-def _name_parts_json(spark: SparkSession, path: str) -> None:
-    """Give the text part files just written under ``path`` a .json name."""
+def _rename_text_parts(spark: SparkSession, path: str, ending: str) -> None:
+    """Give the text part files just written under ``path`` another ending."""
     sc = spark.sparkContext
     jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(sc._jsc.hadoopConfiguration())
     for status in fs.globStatus(sc._jvm.org.apache.hadoop.fs.Path(path + "/**/part-*.txt")) or []:
         src = status.getPath()
-        fs.rename(src, sc._jvm.org.apache.hadoop.fs.Path(src.getParent(), src.getName()[:-4] + ".json"))
+        fs.rename(src, sc._jvm.org.apache.hadoop.fs.Path(src.getParent(), src.getName()[:-4] + ending))
     for status in fs.globStatus(sc._jvm.org.apache.hadoop.fs.Path(path + "/part-*.txt")) or []:
         src = status.getPath()
-        fs.rename(src, sc._jvm.org.apache.hadoop.fs.Path(src.getParent(), src.getName()[:-4] + ".json"))
+        fs.rename(src, sc._jvm.org.apache.hadoop.fs.Path(src.getParent(), src.getName()[:-4] + ending))
 
 
 def write_documents(documents: DataFrame, path: str) -> None:
     """One JSON file per market folder."""
     documents.select("market", "document").write.mode("overwrite").partitionBy("market").text(path)
-    _name_parts_json(documents.sparkSession, path)
+    _rename_text_parts(documents.sparkSession, path, ".json")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -97,7 +106,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 def write_combined(combined: DataFrame, path: str) -> None:
     """The combined document as a single JSON file."""
     combined.select("document").coalesce(1).write.mode("overwrite").text(path)
-    _name_parts_json(combined.sparkSession, path)
+    _rename_text_parts(combined.sparkSession, path, ".json")
 
 
 def read_combined(spark: SparkSession, path: str) -> DataFrame:

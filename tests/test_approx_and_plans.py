@@ -11,17 +11,17 @@ from pushyield.plans.allocation_plan import AllocationPlan
 
 
 def test_approx_distinct_widgets_within_bounds(spark, sf01):
-    approx = jobs.approx_distinct_widgets(spark, sf01)
-    rev = spark.read.parquet(os.path.join(sf01, "revenue_daily.parquet"))
-    stream = F.rtrim("revenuestream")
-    exact = (rev.where((F.lower(F.rtrim("category")) == "push") & (F.col("revenue") > 0)
-                       & F.col("widget_id").isNotNull() & stream.rlike("^(?i)net[a-z]$"))
-             .groupBy("date", F.concat(F.lit("Net"), F.upper(F.substring(stream, 4, 1))).alias("revenuestream"))
-             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(F.rtrim("widget_id")).alias("exact")))
-    rows = approx.join(exact, ["date", "revenuestream"]).collect()
-    assert len(rows) == approx.count() == exact.count()
-    errs = [abs(r["widgets"] - r["exact"]) / r["exact"] for r in rows]
-    assert all(r["rows"] == r["rows"] for r in rows)
+    exact = {}
+    for r in spark.read.parquet(os.path.join(sf01, "revenue_daily.parquet")).collect():
+        if (r["category"] or "").rstrip().lower() == "push" and (r["revenue"] or 0) > 0 and r["widget_id"] is not None:
+            name = r["revenuestream"] and r["revenuestream"].rstrip(" ")
+            if name and len(name) == 4 and name[:3].lower() == "net" and name[3].isalpha():
+                name = "Net" + name[3].upper()
+            exact.setdefault((r["date"], name), []).append(r["widget_id"].rstrip(" "))
+    got = {(r["date"], r["revenuestream"]): r for r in jobs.approx_distinct_widgets(spark, sf01).collect()}
+    assert got.keys() == exact.keys() and any(name is None for _, name in got)
+    assert all(got[k]["rows"] == len(v) for k, v in exact.items())
+    errs = [abs(got[k]["widgets"] - len(set(v))) / len(set(v)) for k, v in exact.items()]
     assert max(errs) <= 0.10 and sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
 
 
