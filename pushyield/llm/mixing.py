@@ -19,6 +19,7 @@ from pushyield.llm.storage import stored
 STEP_BITS, LEVELS = 12, 3
 #: So many documents after the cut are tried to fill what the next one would exceed.
 FILL_DOCUMENTS = 64
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: str = "text") -> F.Column:
@@ -76,7 +77,9 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
 
 
 def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    return rows.join(sources, F.col("source").eqNullSafe(F.col("key"))).drop("key")
+    """Add the columns of each row's source; up to BROADCAST_SOURCES of them go to every task, so no source's rows meet in one."""
+    small = sources.count() <= BROADCAST_SOURCES
+    return rows.join(F.broadcast(sources) if small else sources, F.col("source").eqNullSafe(F.col("key"))).drop("key")
 
 
 def _cuts(ranked: DataFrame, wanted: dict[str | None, float], documents: dict[str | None, int]) -> DataFrame:
