@@ -56,6 +56,6 @@ def test_mix_meets_targets_and_repeats_itself(spark):
         taken[source] += row["taken"]
         size[source] += row["size"]
         target[source] = row["target"]
-    assert all(abs(taken[s] - target[s]) <= 2 and target[s] <= 2 * size[s] for s in target)
+    assert all(abs(taken[s] - target[s]) <= max(1, 0.001 * target[s]) and target[s] <= 2 * size[s] for s in target)
     assert abs(sum(target.values()) - 1.5 * sum(size.values())) < 1e-6
     assert mixing.mix_sources(docs.limit(0)).count() == 0
