@@ -1,8 +1,8 @@
 """Toxicity: maximum-scoring segments of token log odds, judged by extreme-value statistics.
 
-The score of a word or of its beginning is the lower bound of its log odds between toxic and clean
-documents under a Dirichlet prior proportional to its frequency in the whole
-corpus.  A linear scan finds every maximal segment of positive total score.
+The score of a word or of its beginning is the lower bound of its log odds
+between toxic and clean documents under a Dirichlet prior proportional to its
+frequency in the whole corpus.  A linear scan finds every maximal segment of positive total score.
 For random text the chance that any segment reaches a total S is at most
 n * exp(-rate * S), so each segment's excess over log(n) counts as evidence and
 the summed evidence gives the document's score.
@@ -24,7 +24,7 @@ from pushyield.llm.words import chunks, lower, word_borders, word_hashes
 #: Labelled documents that word scores are fitted on, at most.
 TRAINING_DOCUMENTS = 20_000
 #: Weight of the corpus-wide prior in words, deviations of the lower bound, and score of a neutral word.
-PRIOR_WORDS, DEVIATIONS, NEUTRAL = 10_000.0, 2.0, -0.5
+PRIOR_WORDS, DEVIATIONS, NEUTRAL = 10_000.0, 2.5, -0.5
 #: Chance of a clean document with as much evidence, at which the score is one half.
 SIGNIFICANCE = 0.02
 LEAST_TOXIC_CONTEXTS, LEAST_SCORE = 3, 0.7
