@@ -3,18 +3,26 @@
 Each ``<job>.sql`` reads the input tables as views named after them
 (``revenue_daily``, ``delivery_rollup``, ``widget_buckets``, ``age_ranges``)
 for the default run date, and returns the rows the job of the same name
-returns.
+returns.  A file whose first line is ``-- follows steps/<name>`` continues the
+steps (``WITH`` ...) of that file.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+FOLLOWS = "-- follows "
+
+
+def _statement(name: str) -> str:
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    if not text.startswith(FOLLOWS):
+        return text
+    first, own = text.split("\n", 1)
+    return _statement(first.removeprefix(FOLLOWS)) + own
+
 
 def job_statements() -> dict[str, str]:
     """Job name -> SQL text for every statement shipped with the library."""
-    out = {}
-    for entry in resources.files(__name__).iterdir():
-        if entry.name.endswith(".sql"):
-            out[entry.name[:-4]] = entry.read_text()
-    return dict(sorted(out.items()))
+    names = sorted(entry.name[:-4] for entry in resources.files(__name__).iterdir() if entry.name.endswith(".sql"))
+    return {name: _statement(name) for name in names}
