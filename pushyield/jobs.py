@@ -94,7 +94,7 @@ def volume_floor_rejects(spark: SparkSession, folder: str, as_of: DateLike = DEF
 
 def rpm_band_rejects(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
     """Cells and cell-days the RPM band drops, with the reason."""
-    p = _plan(spark, folder, as_of)
+    p = _plan(spark, folder, as_of).with_stored_days()
     return reports.rpm_band_rejects(p.cells, p.daily_series, p.cfg).drop("as_of")
 
 
@@ -120,7 +120,7 @@ SHORT_ALLOCATION = ["market", "advertiser", "age_bucket", "platform", "rpm", "sh
 
 def allocation_as_written(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
     """Allocation reproducing the legacy job's union and trend readings."""
-    return _plan(spark, folder, as_of).allocation_as_written.select(*SHORT_ALLOCATION)
+    return _plan(spark, folder, as_of).with_stored_days().allocation_as_written.select(*SHORT_ALLOCATION)
 
 
 def allocation_null_slope(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
@@ -175,7 +175,7 @@ def segment_concentration(spark: SparkSession, folder: str, as_of: DateLike = DE
 
 def dense_allocation_grid(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
     """Every advertiser x bucket x platform seen in a market, with metrics."""
-    return reports.dense_grid(_plan(spark, folder, as_of).allocation).drop("as_of")
+    return reports.dense_grid(_plan(spark, folder, as_of).with_stored_days().allocation).drop("as_of")
 
 
 def allocation_change(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
@@ -383,7 +383,8 @@ def sampled_rpm_estimate(spark: SparkSession, folder: str, as_of: DateLike = DEF
                          fraction: float = 0.1, seed: int = 17) -> DataFrame:
     """Period RPM per market estimated from a sample of both facts."""
     p = _plan(spark, folder, as_of)
-    return approx.sampled_rpm(p.revenue_prepared, p.delivery_prepared, p.cfg, fraction, seed)
+    p = AllocationPlan(approx.sampled_facts(p.tables, p.fact_days, p.cfg, fraction, seed), p.cfg, lookups=p.lookups)
+    return approx.sampled_rpm(p.revenue_prepared, p.delivery_prepared, p.cfg, fraction)
 
 
 # written outputs --------------------------------------------------------------------
@@ -407,7 +408,7 @@ def market_json_documents(spark: SparkSession, folder: str, as_of: DateLike = DE
                           out: str | None = None) -> DataFrame:
     """Write one nested JSON document per market and read them back."""
     from pushyield.operators.documents import market_documents
-    p = _plan(spark, folder, as_of)
+    p = _plan(spark, folder, as_of).with_stored_days()
     path = os.path.join(out or run_folder(spark, "market_documents"), "market_documents")
     sinks.write_documents(market_documents(p.allocation, p.cfg).drop("as_of"), path)
     return sinks.read_documents(spark, path)
@@ -417,7 +418,7 @@ def combined_json_document(spark: SparkSession, folder: str, as_of: DateLike = D
                            out: str | None = None) -> DataFrame:
     """Write the five market documents as one JSON array and read it back."""
     from pushyield.operators.documents import combined_document, market_documents
-    p = _plan(spark, folder, as_of)
+    p = _plan(spark, folder, as_of).with_stored_days()
     path = os.path.join(out or run_folder(spark, "combined_document"), "combined_document")
     docs = market_documents(p.allocation, p.cfg)
     sinks.write_combined(combined_document(docs, p.cfg).drop("as_of"), path)
@@ -441,9 +442,10 @@ def allocation_backtest(spark: SparkSession, folder: str, first_as_of: DateLike
     """Recommended versus actual RPM on each run date, per segment."""
     from pushyield.plans.history import backtest, realized_cells
     first, last = to_date(first_as_of), to_date(last_as_of)
-    plan = _plan(spark, folder, first).for_runs(AsOfRange(first, last))
-    realized = realized_cells(plan.tables, plan, first, last)
-    return backtest(plan.allocation, realized, plan.cfg)
+    # the day groups also cover the last run date itself
+    days = _plan(spark, folder, first).for_runs(AsOfRange(first, last + dt.timedelta(days=1)))
+    plan = days.with_stored_days(AsOfRange(first, last))
+    return backtest(plan.allocation, realized_cells(plan.days, plan.cfg, first, last), plan.cfg)
 
 
 def revenue_latest_merge(spark: SparkSession, folder: str, out: str | None = None,
@@ -496,12 +498,12 @@ def allocation_run(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_A
 def allocation_reconciliation(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
     """Standard allocation beside the legacy reading per cell, with deltas,
     to explain differences from old reports; both come from one plan."""
-    p = _plan(spark, folder, as_of)
+    p = _plan(spark, folder, as_of).with_stored_days()
     return reports.allocation_reconciliation(p.allocation, p.allocation_as_written).drop("as_of")
 
 
 def trend_alerts(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF, max_slope: float = -0.1,
                  min_r_squared: float = 0.5, min_points: int = 7) -> DataFrame:
     """Cells whose daily RPM is falling steadily, with their current share."""
-    p = _plan(spark, folder, as_of)
+    p = _plan(spark, folder, as_of).with_stored_days()
     return reports.trend_alerts(p.fit, p.allocation, max_slope, min_r_squared, min_points).drop("as_of")

@@ -18,20 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pushyield.config import RunConfig
-from pushyield.operators.keys import CELL, SEGMENT, null_safe_join
+from pushyield.operators.keys import CELL, SEGMENT
 
 ALLOCATION_COLUMNS = ["market", "advertiser", "age_bucket", "platform", "rpm", "share", "slope",
                       "score_linear", "score_quadratic", "alloc_by_slope", "alloc_by_rpm"]
 
 
-def allocate(period: DataFrame, slopes: DataFrame, cfg: RunConfig, missing_slope: float | None = 0.0) -> DataFrame:
-    """Allocation rows, one per in-band period cell and run date, with the
-    slope of each cell taken from ``slopes`` (NULL keys matching)."""
-    joined = null_safe_join(period.select("as_of", *CELL, "rpm"),
-                            slopes.select("as_of", *CELL, "slope"), ["as_of", *CELL])
-    return score(joined, cfg, missing_slope)
-
-
 def score(period_with_slope: DataFrame, cfg: RunConfig, missing_slope: float | None = 0.0) -> DataFrame:
     """Shares, scores and allocations of in-band cells that carry ``slope``.
 

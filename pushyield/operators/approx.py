@@ -9,12 +9,18 @@ anything is shuffled.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pushyield.config import RunConfig
 from pushyield.functions.markets import market_of
 from pushyield.functions.text import lower_text, upper_code
+from pushyield.operators.cells import known_advertiser
+from pushyield.operators.prepare import delivery_window, trailing_window
+from pushyield.sources.tables import Tables
 
 QUANTILES = (0.5, 0.9, 0.99)
 # Rank error bound is n / ACCURACY, well inside one percent of n.
@@ -51,14 +57,19 @@ def distinct_widgets(revenue: DataFrame, cfg: RunConfig, rsd: float = 0.01) -> D
                  F.approx_count_distinct(F.rtrim("widget_id"), rsd).alias("widgets")))
 
 
-def sampled_rpm(revenue_prepared: DataFrame, delivery_prepared: DataFrame, cfg: RunConfig,
-                fraction: float = 0.1, seed: int = 17) -> DataFrame:
-    """Period RPM per market estimated from a Bernoulli sample of each fact
-    table; sums are scaled back by the sampling fraction."""
-    from pushyield.operators.cells import known_advertiser
-    rev = (revenue_prepared.sample(fraction=fraction, seed=seed)
-           .groupBy("market").agg(F.count(F.lit(1)).alias("revenue_rows"), F.sum("revenue").alias("_rev")))
-    dl = (delivery_prepared.where(known_advertiser(cfg)).sample(fraction=fraction, seed=seed + 1)
+def sampled_facts(tables: Tables, days: tuple[dt.date, dt.date], cfg: RunConfig, fraction: float, seed: int) -> Tables:
+    """A Bernoulli sample of each fact table's rows of the given days, drawn
+    right after the scan so that only sampled rows are normalized and joined."""
+    return replace(tables,
+                   revenue=trailing_window(tables.revenue, "date", *days).sample(fraction=fraction, seed=seed),
+                   delivery=delivery_window(tables.delivery, cfg, *days).sample(fraction=fraction, seed=seed + 1))
+
+
+def sampled_rpm(revenue_prepared: DataFrame, delivery_prepared: DataFrame, cfg: RunConfig, fraction: float) -> DataFrame:
+    """Period RPM per market estimated from sampled facts; sums are scaled
+    back by the sampling fraction."""
+    rev = (revenue_prepared.groupBy("market").agg(F.count(F.lit(1)).alias("revenue_rows"), F.sum("revenue").alias("_rev")))
+    dl = (delivery_prepared.where(known_advertiser(cfg))
           .groupBy("market").agg(F.count(F.lit(1)).alias("delivery_rows"), F.sum("receives").alias("_rec")))
     joined = rev.join(dl, "market", "full_outer")
     est_rev = (F.col("_rev").cast("double") / F.lit(fraction))

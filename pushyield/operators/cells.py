@@ -176,16 +176,15 @@ def daily_cells(days: DataFrame, cfg: RunConfig) -> DataFrame:
 def daily_cells_pooled(days: DataFrame, cfg: RunConfig) -> DataFrame:
     """The legacy trend filter: locally matched advertisers count only where
     their reported country *is* the market (so the catch-all market gets
-    none); pooled advertisers count from every country into one series that
-    every market shares.  Floors still apply per day and country group."""
-    floored = _floored(days, cfg)
-    markets = [F.lit(m) for m in cfg.all_markets]
+    none); pooled advertisers count from every country into one series, which
+    is summed once and then given to every market.  Floors still apply per day
+    and country group."""
     local = F.col("advertiser").isin(list(cfg.trend_local)) & F.col("country").isin(list(cfg.all_markets))
     pooled = F.col("advertiser").isin(list(cfg.trend_pooled))
-    assigned = F.when(local, F.array(F.col("country"))).when(pooled, F.array(*markets)) \
-                .otherwise(F.array().cast("array<string>"))
-    spread = floored.drop("market").withColumn("market", F.explode(assigned))
-    return _cell_sums(spread, ["day"], cfg).withColumnRenamed("day", "date")
+    series = _floored(days, cfg).where(local | pooled).withColumn("market", F.when(local, F.col("country")))
+    sums = _cell_sums(series, ["day"], cfg).withColumnRenamed("day", "date")
+    markets = F.when(F.col("market").isNull(), F.array(*map(F.lit, cfg.all_markets))).otherwise(F.array("market"))
+    return sums.select(*[c for c in sums.columns if c != "market"], F.explode(markets).alias("market"))
 
 
 def daily_series(daily: DataFrame, runs: AsOfRange, cfg: RunConfig) -> DataFrame:

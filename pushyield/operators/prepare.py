@@ -34,30 +34,11 @@ def category_filter(revenue: DataFrame, category: str) -> DataFrame:
     return revenue.where(lower_text("category") == F.lit(category.lower()))
 
 
-def advertiser_relabel(revenue: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Add ``advertiser``: the house label for indirect offers, else the
-    paying network; NULL offer types take the network too."""
-    label = F.when(lower_text("offer_type") == F.lit(cfg.indirect_offer), F.lit(cfg.indirect_label)) \
-             .otherwise(F.col("revenuestream"))
-    return revenue.withColumn("advertiser", canonical_name(label, cfg.canonical_names))
-
-
 def advertiser_allowlist(df: DataFrame, names: tuple[str, ...]) -> DataFrame:
     """Keep the listed advertisers (already in canonical spelling)."""
     return df.where(F.col("advertiser").isin(list(names)))
 
 
-def market_bucket(df: DataFrame, cfg: RunConfig, country_col: str = "country") -> DataFrame:
-    """Add ``market`` from a normalized country column."""
-    return df.withColumn("market", market_of(country_col, cfg))
-
-
-def drop_unknown_advertiser(df: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Drop the unknown-advertiser label and NULL advertisers."""
-    from pushyield.operators.cells import known_advertiser
-    return df.where(known_advertiser(cfg))
-
-
 def normalize_revenue(revenue: DataFrame, cfg: RunConfig) -> DataFrame:
     """Revenue rows in normal form, with advertiser label and market."""
     names = cfg.canonical_names

@@ -24,6 +24,7 @@ from pushyield.operators.keys import CELL, SEGMENT, null_safe_join, share_within
 from pushyield.operators.lookups import CheckedLookups, attach_age_bucket
 from pushyield.operators.ranking import top_k_per_group
 from pushyield.operators.rollups import KEYS, spread_over_runs
+from pushyield.session import stored
 
 
 def _ratio_rpm(cfg: RunConfig):
@@ -178,7 +179,9 @@ def cohort_age_profile(delivery_prepared: DataFrame) -> DataFrame:
     agg = (delivery_prepared.groupBy("market", "advertiser", "age_bucket")
            .agg(F.coalesce(F.sum("receives"), F.lit(0)).cast("long").alias("receives"),
                 F.coalesce(F.sum("clicks"), F.lit(0)).cast("long").alias("clicks")))
-    return share_within(agg, "receives", ["market", "advertiser"])
+    # a group holds one row for each age bucket, so a window stays small
+    total = F.sum("receives").over(Window.partitionBy("market", "advertiser"))
+    return agg.withColumn("share", F.try_divide(F.col("receives").cast("double"), total.cast("double")))
 
 
 def hourly_delivery_profile(delivery_prepared: DataFrame, cfg: RunConfig) -> DataFrame:
@@ -203,7 +206,8 @@ def cohort_age_curve(delivery_prepared: DataFrame, lookups: CheckedLookups) -> D
 def widget_revenue_ranking(revenue_prepared: DataFrame, k: int) -> DataFrame:
     per_widget = (revenue_prepared.groupBy("revenuestream", "widget_id")
                   .agg(F.sum("revenue").alias("revenue"), F.max("age_bucket").alias("age_bucket")))
-    shared = share_within(per_widget, "revenue", ["revenuestream"])
+    # written once: the totals and the ranks read different columns of it
+    shared = share_within(stored(per_widget, "widget_revenue"), "revenue", ["revenuestream"])
     order = [F.col("revenue").desc_nulls_last(), F.col("widget_id").asc_nulls_first()]
     ranked = top_k_per_group(shared, ["revenuestream"], order, k, salt_cols=["widget_id"])
     return ranked.select("revenuestream", F.col("rank").cast("int"), "widget_id", "age_bucket",

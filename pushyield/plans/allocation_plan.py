@@ -23,6 +23,7 @@ from pushyield.operators import allocate as alloc_ops
 from pushyield.operators import cells as cell_ops
 from pushyield.operators import prepare, rollups, trend
 from pushyield.operators.lookups import CheckedLookups, check_lookups
+from pushyield.session import stored
 from pushyield.sources.tables import Tables, load_tables
 
 
@@ -43,6 +44,14 @@ class AllocationPlan:
         """Same inputs and checked lookups, other run dates or config."""
         return AllocationPlan(self.tables, cfg or self.cfg, runs, self.lookups)
 
+    def with_stored_days(self, runs: AsOfRange | None = None) -> "AllocationPlan":
+        """This plan for ``runs`` over day groups written by one scan of each
+        fact, for reports whose branches use different columns of them: Spark
+        shares a shuffle only between branches that read the same columns."""
+        plan = self.for_runs(runs or self.runs)
+        plan.days = stored(self.days, "day_groups")
+        return plan
+
     @property
     def fact_days(self):
         return self.runs.fact_days(self.cfg.days)
@@ -125,16 +134,6 @@ class AllocationPlan:
     def slopes(self) -> DataFrame:
         return trend.trend_slopes(self.daily)
 
-    @cached_property
-    def slopes_all(self) -> DataFrame:
-        """Slopes of every advertiser's series; the allocation keeps only the
-        trend advertisers' by masking, so the plan shares one scan."""
-        return trend.trend_slopes(cell_ops.daily_rpm(self.series_all, self.cfg))
-
-    @cached_property
-    def slopes_pooled(self) -> DataFrame:
-        return trend.trend_slopes(self.daily_pooled)
-
     @cached_property
     def fit(self) -> DataFrame:
         return trend.trend_fit(self.daily)

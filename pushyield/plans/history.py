@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pushyield.config import AsOfRange, RunConfig
+from pushyield.functions.markets import market_of
 from pushyield.functions.ratios import rpm
 from pushyield.operators.keys import CELL, SEGMENT, null_safe_join
-from pushyield.operators.prepare import prepare_delivery, prepare_revenue
 from pushyield.plans.allocation_plan import AllocationPlan
 from pushyield.plans.progress import done_dates, mark_dates
 from pushyield.sources.tables import Tables
@@ -60,18 +60,12 @@ def read_history(spark: SparkSession, table_path: str, first: dt.date, last: dt.
     return df.where(F.col("as_of").between(F.lit(first), F.lit(last))).select(*HISTORY_COLUMNS)
 
 
-def realized_cells(tables: Tables, plan: AllocationPlan, first: dt.date, last: dt.date) -> DataFrame:
-    """Revenue of each day and receives of each business day per cell, with
-    no floor and no band, for first..last."""
-    cfg = plan.cfg
-    rev = prepare_revenue(tables.revenue, plan.lookups, cfg, first, last).select(
-        F.col("date").alias("day"), *CELL, F.col("revenue").cast("decimal(29,4)").alias("revenue"),
-        F.lit(0).cast("long").alias("receives"))
-    dl = prepare_delivery(tables.delivery, plan.lookups, cfg, first, last).select(
-        F.col("business_date").alias("day"), *CELL, F.lit(0).cast("decimal(29,4)").alias("revenue"),
-        F.coalesce(F.col("receives"), F.lit(0)).alias("receives"))
-    return (rev.unionByName(dl).groupBy("day", *CELL)
-            .agg(F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"), F.sum("receives").alias("receives")))
+def realized_cells(days: DataFrame, cfg: RunConfig, first: dt.date, last: dt.date) -> DataFrame:
+    """Revenue and receives of each day and cell, from the day groups of
+    first..last, with no floor and no band."""
+    return (days.where(F.col("day").between(first, last))
+            .groupBy("day", market_of("country", cfg).alias("market"), "advertiser", "age_bucket", "platform")
+            .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,4)").alias("revenue"), F.sum("receives").alias("receives")))
 
 
 def backtest(allocations: DataFrame, realized: DataFrame, cfg: RunConfig) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "pushyield") -> SparkSession:
@@ -51,6 +51,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(rows: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+    """Write rows once as Parquet below the work root and read them back.
+
+    Later steps then neither repeat the work nor depend on a lost executor, and
+    read only the columns they use.
+    """
+    folder = run_folder(rows.sparkSession, name)
+    rows.write.parquet(folder, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def cluster_settings(total_input_tb: float = 100.0, executor_cores: int = 8000) -> dict[str, str]:
     """Spark settings the plans are designed around, for a cluster reading
     ``total_input_tb`` of facts with ``executor_cores`` cores in all.

@@ -42,12 +42,3 @@ def load_tables(spark: SparkSession, folder: str) -> Tables:
         widget_buckets=read_table(spark, folder, "widget_buckets"),
         age_ranges=read_table(spark, folder, "age_ranges"),
     )
-
-
-def csv_scan(spark: SparkSession, path: str, schema=None, infer: bool = False) -> DataFrame:
-    """Headed CSV: by a declared schema, else with inferred types when
-    ``infer``, else every column as a string."""
-    reader = spark.read.option("header", True)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", infer).csv(path)

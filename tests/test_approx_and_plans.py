@@ -85,3 +85,27 @@ def test_sampled_rpm_is_exact_at_full_fraction_and_close_at_half(spark, sf01):
     half = {r["market"]: r["rpm"] for r in jobs.sampled_rpm_estimate(spark, sf01, fraction=0.5).collect()}
     for m in ("US", "Other"):
         assert abs(half[m] - full[m]["rpm"]) / full[m]["rpm"] < 0.25
+
+
+def _fact_scans(df):
+    text = _plan_text(df).split("Initial Plan")[-1]
+    return [sum(line.startswith("Location:") and f"{fact}.parquet" in line for line in text.splitlines())
+            for fact in ("delivery_rollup", "revenue_daily")]
+
+
+def test_each_fact_is_scanned_once(spark, sf01):
+    """Reports with several branches read day groups that one scan of each fact wrote."""
+    assert _fact_scans(AllocationPlan.from_folder(spark, sf01, RunConfig()).days) == [1, 1]
+    for job in (jobs.allocation_as_written, jobs.allocation_reconciliation, jobs.dense_allocation_grid,
+                jobs.trend_alerts, jobs.rpm_band_rejects, jobs.allocation_backtest):
+        assert _fact_scans(job(spark, sf01)) == [0, 0], job.__name__
+    assert _fact_scans(jobs.cohort_age_profile(spark, sf01)) == [1, 0]
+    assert _fact_scans(jobs.widget_revenue_ranking(spark, sf01)) == [0, 0]
+
+
+def test_row_receives_quantiles_on_known_rows(spark):
+    from pushyield.operators.approx import row_receives_quantiles
+    rows = [("us ", "IOS", n) for n in range(1, 101)] + [("US", "ios", None), ("FR", None, 7)]
+    delivery = spark.createDataFrame(rows, "country string, platform string, receives long")
+    got = {(r["market"], r["platform"]): tuple(r)[2:] for r in row_receives_quantiles(delivery, RunConfig()).collect()}
+    assert got == {("US", "ios"): (100, 50, 90, 99), ("Other", None): (1, 7, 7, 7)}
