@@ -344,23 +344,24 @@ def lookup_validation(spark: SparkSession, folder: str) -> DataFrame:
     return lookup_violations(t.widget_buckets, t.age_ranges)
 
 
-def _quarantine(spark: SparkSession, folder: str, out: str | None, table: str) -> DataFrame:
-    t = load_tables(spark, folder)
-    clean, bad = quality.split_revenue(t.revenue) if table == "revenue" else quality.split_delivery(t.delivery)
-    out = out or run_folder(spark, f"{table}_quarantine")
-    sinks.write_table(clean, os.path.join(out, f"{table}_clean"))
-    sinks.write_table(bad, os.path.join(out, f"{table}_quarantine"))
-    return spark.read.parquet(os.path.join(out, f"{table}_quarantine"))
+def _quarantine(tagged: DataFrame, name: str, out: str | None) -> DataFrame:
+    """Write clean rows to ``<name>/status=clean`` and the others to
+    ``<name>/status=quarantined`` in one pass; return the latter."""
+    path = os.path.join(out or run_folder(tagged.sparkSession, f"{name}_quarantine"), name)
+    status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
+    split = tagged.withColumn("status", status)
+    sinks.write_table(split, path, ["status"])
+    return tagged.sparkSession.read.schema(split.schema).parquet(path).where("status = 'quarantined'").drop("status")
 
 
 def revenue_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Split revenue into clean and quarantined tables; return the quarantine."""
-    return _quarantine(spark, folder, out, "revenue")
+    return _quarantine(quality.tagged_revenue(load_tables(spark, folder).revenue), "revenue", out)
 
 
 def delivery_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Split delivery into clean and quarantined tables; return the quarantine."""
-    return _quarantine(spark, folder, out, "delivery")
+    return _quarantine(quality.tagged_delivery(load_tables(spark, folder).delivery), "delivery", out)
 
 
 # approximate statistics ---------------------------------------------------------

@@ -117,3 +117,11 @@ def test_refresh_clears_a_day_whose_rows_vanish(spark, scratch):
     assert read_daily_rpm(spark, path).count() == 1
     refresh_daily_rpm(spark, t, lookups, cfg, path, late[-1])
     assert read_daily_rpm(spark, path).count() == 0
+
+
+def test_quarantine_splits_a_table_in_one_pass(spark, scratch, sf01):
+    bad = jobs.revenue_quarantine(spark, sf01, out=str(scratch))
+    clean = spark.read.parquet(f"{scratch}/revenue/status=clean")
+    whole = spark.read.parquet(f"{sf01}/revenue_daily.parquet").count()
+    assert bad.where("reason is null").isEmpty() and clean.where("reason is not null").isEmpty()
+    assert bad.count() > 0 and clean.count() + bad.count() == whole
