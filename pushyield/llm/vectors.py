@@ -1,9 +1,10 @@
 """Near-duplicate vectors: spherical k-means cells, blocked cosine products inside them.
 
-A vector is at home in the cell of its most similar centroid and visits the
-next ones.  Within a cell its residents are compared with all residents and
-visitors, in blocks of bounded size, so a crowded cell is spread over many
-tasks.  A task returns link counts and a spanning forest, never all pairs.
+A vector is at home in the cell of its most similar centroid and visits every
+other cell that may hold a vector near it.  Within a cell its residents are
+compared with all residents and visitors, in blocks of bounded size, so a
+crowded cell is spread over many tasks.  All links are found; the cells save
+comparisons only as far as the vectors form clusters.  A task returns link counts and a spanning forest, never all pairs.
 Equal vectors are compared once, with their number as weight.
 """
 
@@ -20,11 +21,9 @@ from pushyield.llm.languages import cluster
 from pushyield.session import stored
 
 #: Vectors of a cell on average, cells at most, and training vectors for each cell.
-CELL_VECTORS, MOST_CELLS, TRAINING_PER_CELL = 500, 4096, 16
-#: Cells that a vector is compared in.  At cosine 0.9 this finds over 99.9 % of the links in tests.
-PROBES = 8
-#: Vectors on one side of a block.
-BLOCK_VECTORS = 1000
+CELL_VECTORS, MOST_CELLS, TRAINING_PER_CELL = 4000, 4096, 16
+#: Vectors on one side of a block, and those multiplied with the other side at a time.
+BLOCK_VECTORS, PRODUCT_VECTORS = 4000, 500
 
 
 def usable(vector: str, least_norm: bool = True) -> Column:
@@ -46,7 +45,7 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.9, probes: int = PROBES, cell_vectors: int = CELL_VECTORS) -> DataFrame:
+def near_vectors(vectors: DataFrame, least: float = 0.9, cell_vectors: int = CELL_VECTORS) -> DataFrame:
     """vec_id, n_links (other vectors linked directly), component_id (smallest id reachable) and kept for every row.
 
     Vectors with a cosine of at least `least` are linked.  Vectors that are
@@ -66,17 +65,17 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, probes: int = PROBES, c
     share = min(1.0, cells * TRAINING_PER_CELL / lengths["count"])
     sample = rows.where(F.abs(F.hash(F.lit("cells"), "id")) <= int(share * (2**31 - 1))).select("id", "embedding").toArrow().sort_by("id")
     centroids = cluster(unit(matrix(sample["embedding"])), cells)[0] if len(sample) else np.eye(1, lengths["length"])
-    homes = stored(_visits(rows, centroids, min(probes, len(centroids))), "cells")
+    homes = stored(_visits(rows, centroids, least), "cells")
 
     # one row for each cell; residents visit their own cell too
     crowd = homes.select(F.explode("cells").alias("cell"), (F.col("cell") == F.col("cells")[0]).alias("home")).groupBy("cell").agg(
-        F.count("*").alias("guests"), F.sum(F.col("home").cast("long")).alias("hosts"))
+        F.count("*").alias("guests"), F.sum(F.col("home").cast("long")).alias("hosts")).where("hosts > 0")
     blocks = crowd.select("cell", *[F.greatest(F.ceil(F.col(c) / BLOCK_VECTORS), F.lit(1)).alias(c) for c in ("guests", "hosts")])
-    visits = homes.select("id", "weight", "embedding", "cells", F.explode("cells").alias("cell")).join(F.broadcast(blocks), "cell")
+    visits = homes.select("id", "weight", "embedding", F.col("cells")[0].alias("home"), F.explode("cells").alias("cell")).join(F.broadcast(blocks), "cell")
     own = lambda side: F.pmod(F.xxhash64("id"), F.col(side))
     every = lambda side: F.explode(F.sequence(F.lit(0).cast("long"), F.col(side) - 1))
-    columns = ["cell", "id", "weight", "embedding", "cells"]
-    hosts = visits.where("cell = cells[0]").select(*columns, F.lit(True).alias("host"), own("hosts").alias("i"), every("guests").alias("j"))
+    columns = ["cell", "id", "weight", "embedding", "home"]
+    hosts = visits.where("cell = home").select(*columns, F.lit(True).alias("host"), own("hosts").alias("i"), every("guests").alias("j"))
     guests = visits.select(*columns, F.lit(False).alias("host"), own("guests").alias("j"), every("hosts").alias("i"))
     found = stored(hosts.unionByName(guests).groupBy("cell", "i", "j").applyInArrow(
         lambda table: _block_links(table, least), "id long, links long, linked long"), "vector_links")
@@ -90,14 +89,27 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, probes: int = PROBES, c
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
 
 
-def _visits(rows: DataFrame, centroids: np.ndarray, probes: int) -> DataFrame:
-    """Rows with cells: the home cell first, then the next most similar ones."""
+def _visits(rows: DataFrame, centroids: np.ndarray, least: float) -> DataFrame:
+    """Rows with cells: the home cell first, then those to visit.
+
+    The residents of another cell lie beyond the plane halfway between its
+    centroid and the home centroid.  Where that plane is further away than a
+    link reaches, the cell is left out.  Of two cells only one sends visitors.
+    """
+    reach, squares, numbers = np.sqrt(1 - np.clip(least, 0, 1) ** 2), (centroids ** 2).sum(axis=1), np.arange(len(centroids))
+
     def assign(batches):
         for batch in batches:
-            for at in range(0, len(batch), BLOCK_VECTORS):
-                part = batch.slice(at, BLOCK_VECTORS)
-                order = np.argsort(-(unit(matrix(part.column("embedding"))) @ centroids.T), axis=1, kind="stable")[:, :probes]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(order.astype(np.int32).tolist(), pa.list_(pa.int32()))], names=[*part.schema.names, "cells"])
+            for at in range(0, len(batch), PRODUCT_VECTORS):
+                part = batch.slice(at, PRODUCT_VECTORS)
+                scores = unit(matrix(part.column("embedding"))) @ centroids.T
+                home = scores.argmax(axis=1)
+                gaps = np.sqrt(np.maximum(squares[home][:, None] + squares - 2 * centroids[home] @ centroids.T, 0))
+                # the small addition covers rounding
+                near = scores.max(axis=1, keepdims=True) - scores <= reach * gaps + 1e-6
+                sends = ((home[:, None] + numbers) % 2 == 0) == (home[:, None] < numbers)
+                cells = [[h, *np.flatnonzero(row)] for h, row in zip(home, near & sends)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(cells, pa.list_(pa.int32()))], names=[*part.schema.names, "cells"])
 
     source = rows.select("id", "weight", "embedding")
     return source.mapInArrow(assign, StructType([*source.schema.fields, *StructType.fromDDL("cells array<int>").fields]))
@@ -105,25 +117,25 @@ def _visits(rows: DataFrame, centroids: np.ndarray, probes: int) -> DataFrame:
 
 def _block_links(table: pa.Table, least: float) -> pa.Table:
     """Link counts (id, links) and links that connect (id, linked) of one block of residents and visitors."""
-    host = table["host"].to_numpy()
-    ids, weights, cells = table["id"].to_numpy(), table["weight"].to_numpy(), matrix(table["cells"]).astype(int)
-    rows, cell = unit(matrix(table["embedding"])), table["cell"][0].as_py()
+    host, resident = table["host"].to_numpy(), table["home"].to_numpy() == table["cell"].to_numpy()
+    ids, weights, rows = table["id"].to_numpy(), table["weight"].to_numpy(), unit(matrix(table["embedding"]))
     hosts, guests = np.flatnonzero(host), np.flatnonzero(~host)
-    h, g = np.nonzero(rows[hosts] @ rows[guests].T >= least) if len(hosts) and len(guests) else (np.zeros(0, int),) * 2
-    h, g = hosts[h], guests[g]
-    # two residents meet twice; a pair from two cells meets in the first of them if both visit each other
-    home = cells[g, 0]
-    once = np.where(home == cell, ids[h] < ids[g], ~((cells[h] == home[:, None]).any(axis=1) & (home < cell)))
-    h, g = h[once], g[once]
     numbers, place = np.unique(ids, return_inverse=True)
-    links = np.bincount(place[h], weights[g], len(numbers)) + np.bincount(place[g], weights[h], len(numbers))
-    group, forest = np.arange(len(numbers)), []
-    for a, b in _sweep(place[h], place[g]):
-        fresh, which = np.unique(group[b], return_index=True)
-        for other, j in zip(fresh, b[which]):
-            if other != group[a]:
-                group[group == other] = group[a]
-                forest.append((numbers[a], numbers[j]))
+    links, group, forest = np.zeros(len(numbers)), np.arange(len(numbers)), []
+    others = rows[guests].T
+    for at in range(0, len(hosts), PRODUCT_VECTORS):
+        h, g = np.nonzero(rows[hosts[at:at + PRODUCT_VECTORS]] @ others >= least)
+        h, g = hosts[at + h], guests[g]
+        # two residents meet twice
+        once = ~resident[g] | (ids[h] < ids[g])
+        h, g = h[once], g[once]
+        links += np.bincount(place[h], weights[g], len(numbers)) + np.bincount(place[g], weights[h], len(numbers))
+        for a, b in _sweep(place[h], place[g]):
+            fresh, which = np.unique(group[b], return_index=True)
+            for other, j in zip(fresh, b[which]):
+                if other != group[a]:
+                    group[group == other] = group[a]
+                    forest.append((numbers[a], numbers[j]))
     some = np.flatnonzero(links)
     ends = np.array(forest, np.int64).reshape(-1, 2)
     none = lambda n: pa.nulls(n, pa.int64())

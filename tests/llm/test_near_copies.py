@@ -86,6 +86,22 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert vectors.near_vectors(table.limit(0)).count() == 0
 
 
+def test_links_across_many_cells_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "TRAINING_PER_CELL", 1)
+    random = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    ends = unit(random.normal(size=(1000, 64)))
+    aside = random.normal(size=ends.shape)
+    aside = unit(aside - (aside * ends).sum(axis=1, keepdims=True) * ends)
+    data = np.concatenate([ends, 0.91 * ends + math.sqrt(1 - 0.91 ** 2) * aside]).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<float>")
+    near = unit(data.astype(float)) @ unit(data.astype(float)).T >= 0.9
+    np.fill_diagonal(near, False)
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vectors.near_vectors(table, cell_vectors=10).collect()}
+    classes = _classes(range(len(data)), zip(*np.nonzero(near)))
+    assert near.sum() >= 2000 and got == {i: (near[i].sum(), classes[i]) for i in range(len(data))}
+
+
 def test_best_matches_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_k, "CANDIDATE_ROWS", 64)
     rows, table = _vectors(spark)
