@@ -3,7 +3,8 @@
 Every source gets a target number of words.  Each of its documents is expected
 in the mix target / source size times: the whole copies are certain, and for
 the remaining fraction documents are drawn in the order of their random odds
-divided by their inclusion odds until the target is reached.
+divided by their inclusion odds; one that exceeds what is left of the target is
+passed over, until no further one fits.
 """
 
 from __future__ import annotations
@@ -17,8 +18,6 @@ from pushyield.session import stored
 
 #: A rank is a whole number of LEVELS * STEP_BITS bits; the cut is searched that many bits at a time.
 STEP_BITS, LEVELS = 12, 3
-#: So many documents after the cut are tried to fill what the next one would exceed.
-FILL_DOCUMENTS = 64
 BROADCAST_SOURCES = 100_000
 
 
@@ -51,14 +50,14 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
     """doc_id, size, source_size, target, taken (words the mix takes) and copies of every document.
 
     Sizes are words; a null text has none and is never taken, nor is a text
-    without words.  A source's taken words come within one document's size of
-    its target.  A rerun takes the same documents.
+    without words.  What a source's taken words lack of its target is less than
+    any document that was passed over.  A rerun takes the same documents.
     """
     spark = documents.sparkSession
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12).cast("double") + 0.5) / F.lit(2.0**52)
     sized = stored(documents.select("doc_id", "source", word_count().alias("size"), draw.alias("draw")), "mix")
     # one row for each source reaches the driver
-    totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
+    totals = sized.groupBy("source").agg(F.sum("size").alias("size")).collect()
     sizes, shares = {row["source"]: row["size"] for row in totals}, []
     for source, target in source_targets(sizes, weights, share, most).items():
         expected = target / sizes[source] if sizes[source] else 0.0
@@ -68,9 +67,8 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
     odds = (F.col("draw") / (1 - F.col("draw"))) / (F.col("inclusion") / (1 - F.col("inclusion")))
     rank = F.when(F.col("inclusion") > 0, F.floor(odds / (1 + odds) * 2.0 ** (STEP_BITS * LEVELS)))
     ranked = _with_source(sized, plan).withColumn("rank", rank)
-    cuts = _cuts(ranked, {row[0]: row[5] for row in shares}, {row["source"]: row["n"] for row in totals})
-    cut = _with_source(ranked, cuts)
-    drawn = F.coalesce((F.col("rank") < F.col("cut")) | F.array_contains("filling", F.col("doc_id")), F.lit(False))
+    cut = _with_source(ranked, _ranges(ranked, {row[0]: row[5] for row in shares}))
+    drawn = F.coalesce(F.exists("ranges", lambda x: (F.col("rank") < x["end"]) & _fits(x["start"], x["left"])), F.lit(False))
     copies = F.col("whole") + drawn.cast("int")
     return cut.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"), copies.alias("copies"))
@@ -82,31 +80,40 @@ def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(sources) if small else sources, F.col("source").eqNullSafe(F.col("key"))).drop("key")
 
 
-def _cuts(ranked: DataFrame, wanted: dict[str | None, float], documents: dict[str | None, int]) -> DataFrame:
-    """The rank below which the documents of each source hold the wanted number of words.
+def _fits(start: F.Column, left: F.Column) -> F.Column:
+    """Whether a document comes from `start` on and holds at most `left` words; only the first range takes those without words."""
+    return (F.col("rank") >= start) & (F.col("size") <= left) & ((F.col("size") > 0) | (start == 0))
 
-    Ranks are summed in steps, so that no task sorts a source's documents; each
-    level looks only into the step that holds the cut.  Of the FILL_DOCUMENTS or
-    so after the cut, filling lists those that still fit, in order of rank.
+
+def _ranges(ranked: DataFrame, wanted: dict[str | None, float]) -> DataFrame:
+    """Ranges of ranks whose documents, up to a size, are drawn to reach each source's wanted number of words.
+
+    A range ends before the document that exceeds what is left; the next one
+    starts there, with only the documents that still fit.  Ranks are summed in
+    steps, so that no task sorts a source's documents; each level looks only
+    into the step that holds the end.
     """
-    cuts, schema = [(source, 0, 0.0, float(words)) for source, words in wanted.items()], "key string, step long, before double, wanted double"
-    for level in reversed(range(LEVELS)):
-        inside = _with_source(ranked.select("source", "size", "rank"), ranked.sparkSession.createDataFrame(cuts, schema)).where(
-            F.shiftright("rank", STEP_BITS * (level + 1)) == F.col("step"))
-        steps = inside.groupBy("source", "before", "wanted", F.shiftright("rank", STEP_BITS * level).alias("at")).agg(F.sum("size").alias("words"))
-        through = F.col("before") + F.sum("words").over(Window.partitionBy("source").orderBy("at"))
-        found = steps.withColumn("through", through).groupBy("source").agg(
-            F.min(F.when(F.col("through") > F.col("wanted"), F.struct("at", (F.col("through") - F.col("words")).alias("before")))).alias("cut"))
-        next_cuts = {row["source"]: row["cut"] for row in found.collect()}
-        # a source whose documents all fit, or that wants none, has its cut after its last step
-        cuts = [(source, cut["at"], cut["before"], words) if (cut := next_cuts.get(source)) else (source, ((step + 1) << STEP_BITS) - 1, before, words)
-                for source, step, before, words in cuts]
-    ends = [(source, step, step + (FILL_DOCUMENTS << STEP_BITS * LEVELS) // max(documents[source], 1), words - before) for source, step, before, words in cuts]
-    after = _with_source(ranked.select("doc_id", "source", "size", "rank"), ranked.sparkSession.createDataFrame(ends, "key string, cut long, end long, left double"))
-    fitting = after.where((F.col("rank") >= F.col("cut")) & (F.col("rank") < F.col("end")) & F.col("size").between(1, F.col("left")))
-    left, filling = {end[0]: end[3] for end in ends}, {end[0]: [] for end in ends}
-    for row in sorted(fitting.select("source", "rank", "doc_id", "size").collect(), key=lambda r: (r["rank"], r["doc_id"])):
-        if row["size"] <= left[row["source"]]:
-            left[row["source"]] -= row["size"]
-            filling[row["source"]].append(row["doc_id"])
-    return ranked.sparkSession.createDataFrame([(source, step, filling[source]) for source, step, *_ in ends], "key string, cut long, filling array<long>")
+    create, ranges = ranked.sparkSession.createDataFrame, {source: [] for source in wanted}
+    unfilled = [(source, 0, float(words)) for source, words in wanted.items() if words >= 1]
+    while unfilled:
+        ends = [(*row, 0, 0.0) for row in unfilled]
+        for level in reversed(range(LEVELS)):
+            sources = create(ends, "key string, start long, left double, step long, before double")
+            inside = _with_source(ranked.select("source", "size", "rank"), sources).where(
+                _fits(F.col("start"), F.col("left")) & (F.shiftright("rank", STEP_BITS * (level + 1)) == F.col("step")))
+            steps = inside.groupBy("source", "before", "left", F.shiftright("rank", STEP_BITS * level).alias("at")).agg(F.sum("size").alias("words"))
+            through = F.col("before") + F.sum("words").over(Window.partitionBy("source").orderBy("at"))
+            found = steps.withColumn("through", through).where("through > left").groupBy("source").agg(
+                F.min(F.struct("at", (F.col("through") - F.col("words")).alias("before"))).alias("end"))
+            next_ends = {row["source"]: row["end"] for row in found.collect()}
+            for source, start, left, *_ in ends:
+                if source not in next_ends:  # all that fit are drawn
+                    ranges[source].append((start, 1 << STEP_BITS * LEVELS, left))
+            ends = [(source, start, left, *next_ends[source]) for source, start, left, *_ in ends if source in next_ends]
+            if not ends:
+                break
+        for source, start, left, end, _ in ends:
+            ranges[source].append((start, end, left))
+        # documents of equal rank that only fit one by one are passed over together
+        unfilled = [(source, end + (end == start), left - before) for source, start, left, end, before in ends if left - before >= 1]
+    return create(list(ranges.items()), "key string, ranges array<struct<start: long, end: long, left: double>>")

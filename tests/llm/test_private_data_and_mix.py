@@ -59,3 +59,10 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert all(abs(taken[s] - target[s]) <= max(1, 0.001 * target[s]) and target[s] <= 2 * size[s] for s in target)
     assert abs(sum(target.values()) - 1.5 * sum(size.values())) < 1e-6
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_a_very_long_text_does_not_keep_a_source_from_its_target(spark):
+    rows = [(1001 * s + i, "w " * (3 if i else 1000), f"s{s}") for s in range(24) for i in range(1001)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = mixing.mix_sources(docs, weights=(1,), share=0.5).join(docs, "doc_id").groupBy("source", "target").agg({"taken": "sum"}).collect()
+    assert len(taken) == 24 and all(0 <= target - words < 3 for _, target, words in taken)
