@@ -31,7 +31,12 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_SECRET = re.compile(r"[=:]\x20?([\"']?)([A-Za-z0-9+/_-]{16,200})(?![A-Za-z0-9+/_-])")
+_SECRET = re.compile(r"[=:]\x20?([\"']?)(?=[^\s\"'=:])([A-Za-z0-9+/_-]*+)")
+_NAME = re.compile(r"(\w*)[\"']?\s?$")
+# what can follow the name of a credential; a full stop or colon at the end belongs to the sentence
+_NAMED_VALUE = re.compile(r"[^\s\"'<>,;&(){}\[\]|]*[^\s\"'<>,;&(){}\[\]|.:]")
+#: Characters from which on a value can be a secret whatever its name.
+UNNAMED_SECRET = 16
 _CONTACT = re.compile(r"(?<![0-9+(.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])|(?<=[A-Za-z0-9])\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]{1,63}(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z0-9-]{1,63})+")
 #: Names of credentials, and endings of mail domains.
 SECRET_NAMES = frozenset(["token", "secret", "password", "passwd", "pwd", "key", "apikey", "api_key", "auth", "credential"])
@@ -74,12 +79,18 @@ def candidates(text: str, taken: Sequence[Span]) -> list[tuple[Span, tuple[int,
 
     Votes are 1 (personal), -1 (not) or 0 (no opinion).
     """
-    found = []
+    found, done = [], 0
     for match in _SECRET.finditer(text) if "=" in text or ":" in text else ():
-        name, value = re.search(r"\w*\s?$", text[max(0, match.start() - 24):match.start()])[0].strip().lower(), match[2]
-        mixed = any(map(str.isdigit, value)) and any(map(str.isalpha, value))
-        listed = 1 if name.rpartition("_")[2] in SECRET_NAMES or name in SECRET_NAMES else -1
-        found.append(((4, *match.span(2)), (1 if mixed else -1, listed, 1 if match[1] else _cue(text, match.start()))))
+        (start, end), name = match.span(2), _NAME.search(text[max(0, match.start() - 24):match.start()])[1].lower()
+        named = name.rpartition("_")[2] in SECRET_NAMES or name in SECRET_NAMES
+        if end - start < UNNAMED_SECRET:
+            value = _NAMED_VALUE.match(text, start) if named else None
+            end = value.end() if value else start
+        if start < done or start == end:
+            continue
+        done, value = end, text[start:end]
+        mixed = any(map(str.isdigit, value)) and any(map(str.isalpha, value)) and "://" not in value
+        found.append(((4, start, end), (1 if mixed else -1, 1 if named else -1, 1 if match[1] else _cue(text, match.start()))))
     for match in _CONTACT.finditer(text):
         start, spelled = match.start(), "at" in match[0]
         while spelled and start and text[start - 1] in _LOCAL:

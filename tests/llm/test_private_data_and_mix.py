@@ -44,6 +44,14 @@ def test_secrets_are_found_and_everything_is_masked(texts):
     assert private_data.fit_span_classifier(docs.limit(0)) == frozenset()
 
 
+def test_secrets_of_any_length_are_found(texts):
+    # the credentials below are made up for the test
+    values = ["9f3c" * 64, "hunter2", "p4ss!w@rd"]
+    docs = texts(*[f'password: {v}, {i}' for i in range(20) for v in values], '{"passwd": "abc123"}', "ratio: 0.5, note: short1")
+    masked = [r["text"] for r in private_data.mask_private_data(docs, private_data.fit_span_classifier(docs)).orderBy("doc_id").collect()]
+    assert masked == [f"password: [SECRET], {i}" for i in range(20) for _ in values] + ['{"passwd": "[SECRET]"}', "ratio: 0.5, note: short1"]
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     sources = ["a"] * 900 + ["b"] * 200 + ["c"] * 200 + [None] * 100 + ["empty"] * 3
     rows = [(i, None if s == "empty" else "w " * (i % 37), s) for i, s in enumerate(sources)]
