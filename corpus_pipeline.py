@@ -21,9 +21,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies, by five-word shingles at a similarity of 0.8."""
-    extra = near_copies.near_copies(docs, words=5, percent=80).where("not kept").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each class of near copies, by five-word shingles at a similarity of 0.8.
+
+    It is the one with the smallest id.  Rows are told apart by a number of
+    their own, so rows that share an id, or have none, are judged by their texts.
+    """
+    numbered = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered")
+    classes = near_copies.near_copies(numbered.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")), words=5, percent=80)
+    ids = numbered.select("number", F.col("row.doc_id").alias("id"))
+    order = F.struct(F.col("id").isNull(), "id", "number")
+    kept = classes.join(ids, F.col("doc_id") == F.col("number")).groupBy("component_id").agg(F.min(order)["number"].alias("number"))
+    return numbered.join(kept, "number", "left_semi").select("row.*")
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

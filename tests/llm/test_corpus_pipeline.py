@@ -17,6 +17,14 @@ def test_one_of_each_group_of_near_copies_stays(spark):
     assert left.columns == docs.columns and sorted(r["doc_id"] for r in left.collect()) == [3, 7, 8]
 
 
+def test_near_copies_among_rows_that_share_an_id(spark):
+    long, other = (" ".join(f"{w}{i}" for i in range(200)) for w in ("word", "other"))
+    texts = [(3, long), (5, long + " end"), (5, other), (6, FINE), (6, FINE), (None, long), (None, "a text of its own")]
+    docs = _corpus(spark, [(i, text, "en", "a", 1, "x") for i, text in texts])
+    left = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert {(r["doc_id"], r["text"]) for r in left} == {(3, long), (5, other), (6, FINE), (None, "a text of its own")} and len(left) == 4
+
+
 def test_rows_with_one_id_or_none_enter_the_mix_equally_often(spark):
     rows = [(i, FINE.format(i), "en", "ab"[i % 2], 100, "x") for i in range(40)]
     docs = _corpus(spark, [*rows, rows[0], rows[1], (None, FINE.format("none"), "en", "a", 100, "x")])
