@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pushyield.config import DEFAULT_AS_OF, AsOfRange, RunConfig, to_date
 from pushyield.operators import approx, quality, reports
 from pushyield.operators.keys import CELL
-from pushyield.plans.allocation_plan import AllocationPlan
+from pushyield.plans.allocation_plan import AllocationPlan, WholeHistory
 from pushyield.session import run_folder
 from pushyield.sources import sinks
 from pushyield.sources.tables import load_tables
@@ -31,6 +31,10 @@ def _plan(spark: SparkSession, folder: str, as_of: DateLike, **cfg_changes) -> A
     return AllocationPlan.from_folder(spark, folder, cfg)
 
 
+def _history(spark: SparkSession, folder: str) -> WholeHistory:
+    return WholeHistory.from_folder(spark, folder, RunConfig())
+
+
 def period_rpm(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
     """Window RPM per cell inside the accepted band."""
     return _plan(spark, folder, as_of).period.drop("as_of")
@@ -302,16 +306,8 @@ def market_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_period_rpm(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing 14-day RPM per cell for every day of the data."""
-    from pushyield.config import AsOfRange
-    t = load_tables(spark, folder)
-    cfg = RunConfig()
-    bounds = t.revenue.select(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    t_bounds = t.delivery.select(F.min("timeslice").alias("lo"), F.max("timeslice").alias("hi")).first()
-    first = min(d for d in (bounds["lo"], (t_bounds["lo"] + dt.timedelta(hours=cfg.offset_hours)).date()) if d)
-    last = max(d for d in (bounds["hi"], (t_bounds["hi"] + dt.timedelta(hours=cfg.offset_hours)).date()) if d)
-    plan = AllocationPlan(t, cfg.with_(days=(last - first).days + 1),
-                          AsOfRange.single(last + dt.timedelta(days=1)))
-    return quality.rolling_period_rpm(plan.revenue_prepared, plan.delivery_prepared, cfg, days=cfg.days)
+    history = _history(spark, folder)
+    return quality.rolling_period_rpm(history.revenue_prepared, history.delivery_prepared, history.cfg, history.last_day)
 
 
 def text_variant_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,7 @@ def normalize_revenue(revenue: DataFrame, cfg: RunConfig) -> DataFrame:
         "date",
         upper_code("country").alias("country"),
         lower_text("offer_type").alias("offer_type"),
-        canonical_name("revenuestream", names).alias("revenuestream"),
+        canonical_name("revenuestream", [n for n in names if n != cfg.indirect_label]).alias("revenuestream"),
         rtrim("widget_id").alias("widget_id"),
         lower_text("platform").alias("platform"),
         lower_text("category").alias("category"),
@@ -59,11 +59,13 @@ def normalize_revenue(revenue: DataFrame, cfg: RunConfig) -> DataFrame:
 
 
 def prepare_revenue(revenue: DataFrame, lookups: CheckedLookups, cfg: RunConfig,
-                    first_day: dt.date, last_day: dt.date,
+                    first_day: dt.date | None, last_day: dt.date | None,
                     advertisers: tuple[str, ...] | None = None) -> DataFrame:
     """Window revenue feeding the allocation: push category, configured
-    advertisers, with the placement's age bucket (NULL when unmapped)."""
-    r = normalize_revenue(trailing_window(revenue, "date", first_day, last_day), cfg)
+    advertisers, with the placement's age bucket (NULL when unmapped).
+    Without bounds, the revenue of all dates."""
+    rows = revenue if first_day is None else trailing_window(revenue, "date", first_day, last_day)
+    r = normalize_revenue(rows, cfg)
     r = advertiser_allowlist(category_filter(r, cfg.category), advertisers or cfg.advertisers)
     r = attach_widget_bucket(r, lookups)
     return r.select("date", "country", "market", "advertiser", "revenuestream", "widget_id",
@@ -96,9 +98,11 @@ def delivery_window(delivery: DataFrame, cfg: RunConfig, first_day: dt.date, las
 
 
 def prepare_delivery(delivery: DataFrame, lookups: CheckedLookups, cfg: RunConfig,
-                     first_day: dt.date, last_day: dt.date) -> DataFrame:
-    """Window deliveries with business day, cohort age in days and bucket."""
-    d = normalize_delivery(delivery_window(delivery, cfg, first_day, last_day), cfg)
+                     first_day: dt.date | None, last_day: dt.date | None) -> DataFrame:
+    """Window deliveries with business day, cohort age in days and bucket.
+    Without bounds, the deliveries of all dates."""
+    rows = delivery if first_day is None else delivery_window(delivery, cfg, first_day, last_day)
+    d = normalize_delivery(rows, cfg)
     d = attach_age_bucket(d, lookups)
     return d.select("timeslice", "business_date", "date", "userclass", "country", "market", "advertiser",
                     "platform", "age_days", "age_bucket", "receives", "clicks", "ingested_at")

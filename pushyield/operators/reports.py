@@ -136,7 +136,8 @@ def other_market_breakdown(revenue_daily: DataFrame, delivery_period: DataFrame,
                   .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(REVENUE_TYPE).alias("revenue"),
                        F.sum("receives").cast("long").alias("receives"),
                        F.sum("floored_receives").cast("long").alias("floored_receives")))
-    return share_within(by_country, "revenue", ["as_of"], "revenue_share")
+    # written once, as the totals are joined back
+    return share_within(stored(by_country, "countries"), "revenue", ["as_of"], "revenue_share")
 
 
 def floor_sensitivity(revenue_daily: DataFrame, delivery_period: DataFrame, runs: AsOfRange, cfg: RunConfig,

@@ -14,11 +14,14 @@ dates, which reads every fact row once however many dates are computed.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pushyield.config import AsOfRange, RunConfig
+from pushyield.functions.markets import business_date
 from pushyield.operators import allocate as alloc_ops
 from pushyield.operators import cells as cell_ops
 from pushyield.operators import prepare, rollups, trend
@@ -157,3 +160,19 @@ class AllocationPlan:
         cells = cell_ops.cell_totals_deduped_with_trend(self.days, self.period_groups, self.daily_pooled,
                                                         self.runs, self.cfg)
         return alloc_ops.score(cells.where("in_band"), self.cfg, missing_slope=0.0)
+
+
+class WholeHistory(AllocationPlan):
+    """Prepared facts, rollups and day groups over all dates of the data, for
+    reports that belong to no single run."""
+
+    @property
+    def fact_days(self):
+        return None, None
+
+    @cached_property
+    def last_day(self) -> dt.date | None:
+        """The latest revenue date or business day of any row, None without rows."""
+        days = (self.tables.revenue.select(F.max("date").alias("day"))
+                .unionByName(self.tables.delivery.select(F.max(business_date("timeslice", self.cfg)).alias("day"))))
+        return days.agg(F.max("day")).first()[0]

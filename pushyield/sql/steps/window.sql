@@ -6,7 +6,7 @@ rev_norm AS (
   SELECT r.date, upper(rtrim(r.country)) AS country,
          CASE WHEN lower(rtrim(r.offer_type)) = 'indirect' THEN 'House Feed' ELSE rtrim(r.revenuestream) END AS label,
          CASE lower(rtrim(r.revenuestream)) WHEN 'neta' THEN 'NetA' WHEN 'netb' THEN 'NetB' WHEN 'netc' THEN 'NetC'
-              WHEN 'netd' THEN 'NetD' WHEN 'house feed' THEN 'House Feed' ELSE rtrim(r.revenuestream) END AS revenuestream,
+              WHEN 'netd' THEN 'NetD' ELSE rtrim(r.revenuestream) END AS revenuestream,
          rtrim(r.widget_id) AS widget_id, lower(rtrim(r.platform)) AS platform, r.revenue
   FROM revenue_daily r
   WHERE r.date BETWEEN DATE '2024-03-11' AND DATE '2024-03-24' AND lower(rtrim(r.category)) = 'push' AND (TRUE)
