@@ -17,7 +17,10 @@ from pushyield.session import stored
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = quality.fit_quality(docs, table(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, model, keep=docs.columns).where("predicted = 1").select(docs.columns)
+    # the documents may have columns named like the results
+    packed = docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+    good = quality.score_quality(packed, model, keep=packed.columns).where("predicted = 1")
+    return good.select("text", "row.*").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
