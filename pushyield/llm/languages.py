@@ -61,15 +61,25 @@ def _vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def cluster(vectors: np.ndarray, groups: int, rounds: int = 15) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means of unit vectors: centroids and the cosine of each vector to its own."""
+def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number and cosine of each vector's most similar centroid, a block of vectors at a time."""
+    nearest, cosines = np.empty(len(vectors), np.int64), np.empty(len(vectors))
+    for at in range(0, len(vectors), BLOCK_ROWS):
+        scores = vectors[at:at + BLOCK_ROWS] @ centroids.T
+        nearest[at:at + BLOCK_ROWS], cosines[at:at + BLOCK_ROWS] = scores.argmax(axis=1), scores.max(axis=1)
+    return nearest, cosines
+
+
+def cluster(vectors: np.ndarray, groups: int, rounds: int = 15) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spherical k-means of unit vectors: centroids, and the number and cosine of each vector's own."""
     chosen = np.random.default_rng(3).permutation(len(vectors))[:groups]
     centroids = vectors[chosen]
     for _ in range(rounds):
-        nearest = (vectors @ centroids.T).argmax(axis=1)
-        sums = np.stack([vectors[nearest == k].sum(axis=0) for k in np.unique(nearest)])
+        nearest, _ = _nearest(vectors, centroids)
+        order = np.argsort(nearest, kind="stable")
+        sums = np.add.reduceat(vectors[order], np.flatnonzero(np.diff(nearest[order], prepend=-1)))
         centroids = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-    return centroids, vectors @ centroids.T
+    return centroids, *_nearest(vectors, centroids)
 
 
 def fit_languages(documents: DataFrame, bound: int = TRAINING_DOCUMENTS) -> LanguageModel:
@@ -107,10 +117,9 @@ def fit_languages(documents: DataFrame, bound: int = TRAINING_DOCUMENTS) -> Lang
     centroids, languages, least = [], [], []
     for language, own in taught.groupby("lang"):
         vectors = _vectors(np.stack([np.frombuffer(x, "<f4") for x in own["counts"]]), weights)
-        middle, cosines = cluster(vectors, CENTROIDS)
-        nearest = cosines.argmax(axis=1)
+        middle, nearest, cosines = cluster(vectors, CENTROIDS)
         for k in range(len(middle)):
-            inside = cosines[nearest == k, k]
+            inside = cosines[nearest == k]
             centroids.append(middle[k])
             languages.append(language)
             least.append(np.quantile(inside, REJECTED_SHARE) if len(inside) else 0.0)

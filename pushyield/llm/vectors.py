@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,24 +49,15 @@ def unit(rows: np.ndarray) -> np.ndarray:
 def near_vectors(vectors: DataFrame, least: float = 0.9, cell_vectors: int = CELL_VECTORS) -> DataFrame:
     """vec_id, n_links (other vectors linked directly), component_id (smallest id reachable) and kept for every row.
 
-    Vectors with a cosine of at least `least` are linked.  Vectors that are
-    null, empty, zero or hold null or non-finite components link with nothing,
-    nor do those of another length than most.
+    Vectors of equal length with a cosine of at least `least` are linked.
+    Vectors that are null, empty, zero or hold null or non-finite components
+    link with nothing.
     """
-    spark = vectors.sparkSession
     mark = F.when(usable("embedding"), F.struct(F.xxhash64("embedding").alias("x"), F.xxhash64(F.lit(1), "embedding").alias("y")))
     marked = vectors.select("vec_id", "embedding", mark.alias("mark"))
     copies = stored(marked.where("mark is not null").groupBy("mark").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("weight"), F.first("embedding").alias("embedding")), "vectors")
-    lengths = copies.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if lengths is None:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    rows = copies.where(F.size("embedding") == lengths["length"])
-    cells = min(MOST_CELLS, lengths["count"] // cell_vectors + 1)
-    share = min(1.0, cells * TRAINING_PER_CELL / lengths["count"])
-    sample = rows.where(F.abs(F.hash(F.lit("cells"), "id")) <= int(share * (2**31 - 1))).select("id", "embedding").toArrow().sort_by("id")
-    centroids = cluster(unit(matrix(sample["embedding"])), cells)[0] if len(sample) else np.eye(1, lengths["length"])
-    homes = stored(_visits(rows, centroids, least), "cells")
+    homes = stored(_visits(copies, _centroids(copies, cell_vectors), least), "cells")
 
     # one row for each cell; residents visit their own cell too
     crowd = homes.select(F.explode("cells").alias("cell"), (F.col("cell") == F.col("cells")[0]).alias("home")).groupBy("cell").agg(
@@ -89,30 +81,53 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, cell_vectors: int = CEL
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
 
 
-def _visits(rows: DataFrame, centroids: np.ndarray, least: float) -> DataFrame:
-    """Rows with cells: the home cell first, then those to visit.
+def _centroids(copies: DataFrame, cell_vectors: int) -> dict[int, np.ndarray]:
+    """Centroids for each vector length that fills more than one cell, from a bounded sample of its vectors."""
+    lengths = copies.groupBy(F.size("embedding").alias("length")).count().where(F.col("count") >= cell_vectors)
+    result = {}
+    # a length with its own cells has at least cell_vectors vectors, and data rarely mix more than a few
+    for length, count in lengths.collect():
+        cells = min(MOST_CELLS, count // cell_vectors + 1)
+        share = min(1.0, cells * TRAINING_PER_CELL / count)
+        chosen = (F.size("embedding") == length) & (F.abs(F.hash(F.lit("cells"), "id")) <= int(share * (2**31 - 1)))
+        sample = copies.where(chosen).select("id", "embedding").toArrow().sort_by("id")
+        if len(sample):
+            result[length] = cluster(unit(matrix(sample["embedding"])), cells)[0]
+    return result
+
+
+def _visits(rows: DataFrame, centroids: dict[int, np.ndarray], least: float) -> DataFrame:
+    """Rows with cells: the home cell first, then those to visit.  Every vector length has cells of its own.
 
     The residents of another cell lie beyond the plane halfway between its
     centroid and the home centroid.  Where that plane is further away than a
     link reaches, the cell is left out.  Of two cells only one sends visitors.
     """
-    reach, squares, numbers = np.sqrt(1 - np.clip(least, 0, 1) ** 2), (centroids ** 2).sum(axis=1), np.arange(len(centroids))
+    reach = np.sqrt(1 - np.clip(least, 0, 1) ** 2)
+
+    def cells(vectors: np.ndarray, middles: np.ndarray) -> list[list[int]]:
+        squares, numbers = (middles ** 2).sum(axis=1), np.arange(len(middles))
+        scores = vectors @ middles.T
+        home = scores.argmax(axis=1)
+        gaps = np.sqrt(np.maximum(squares[home][:, None] + squares - 2 * middles[home] @ middles.T, 0))
+        # the small addition covers rounding
+        near = scores.max(axis=1, keepdims=True) - scores <= reach * gaps + 1e-6
+        sends = ((home[:, None] + numbers) % 2 == 0) == (home[:, None] < numbers)
+        return [[h, *np.flatnonzero(row)] for h, row in zip(home, near & sends)]
 
     def assign(batches):
         for batch in batches:
-            for at in range(0, len(batch), PRODUCT_VECTORS):
-                part = batch.slice(at, PRODUCT_VECTORS)
-                scores = unit(matrix(part.column("embedding"))) @ centroids.T
-                home = scores.argmax(axis=1)
-                gaps = np.sqrt(np.maximum(squares[home][:, None] + squares - 2 * centroids[home] @ centroids.T, 0))
-                # the small addition covers rounding
-                near = scores.max(axis=1, keepdims=True) - scores <= reach * gaps + 1e-6
-                sends = ((home[:, None] + numbers) % 2 == 0) == (home[:, None] < numbers)
-                cells = [[h, *np.flatnonzero(row)] for h, row in zip(home, near & sends)]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(cells, pa.list_(pa.int32()))], names=[*part.schema.names, "cells"])
+            lengths = pa.compute.list_value_length(batch.column("embedding")).to_numpy(zero_copy_only=False)
+            for length in np.unique(lengths):
+                same = batch.filter(pa.array(lengths == length))
+                for at in range(0, len(same), PRODUCT_VECTORS):
+                    part = same.slice(at, PRODUCT_VECTORS)
+                    own = cells(unit(matrix(part.column("embedding"))), centroids[length]) if length in centroids else [[0]] * len(part)
+                    numbered = [[int(length) * MOST_CELLS + int(c) for c in row] for row in own]
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(numbered, pa.list_(pa.int64()))], names=[*part.schema.names, "cells"])
 
     source = rows.select("id", "weight", "embedding")
-    return source.mapInArrow(assign, StructType([*source.schema.fields, *StructType.fromDDL("cells array<int>").fields]))
+    return source.mapInArrow(assign, StructType([*source.schema.fields, *StructType.fromDDL("cells array<long>").fields]))
 
 
 def _block_links(table: pa.Table, least: float) -> pa.Table:

@@ -1,5 +1,7 @@
 """Each stage of the corpus pipeline keeps the table's columns and decides as it should."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from pushyield.llm import queries
 
@@ -10,6 +12,14 @@ def _corpus(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int, copies string")
 
 
+def test_rejected_documents_go_and_the_others_keep_their_columns(spark, folder):
+    """Also columns that are named like the classifier's results."""
+    docs = queries.table(spark, folder, "documents").withColumns({"score": F.lit(-7), "predicted": F.col("n_chars")})
+    left = corpus_pipeline.keep_good(spark, docs, folder)
+    assert left.columns == docs.columns and 0 < left.count() < docs.count()
+    assert left.exceptAll(docs).isEmpty()
+
+
 def test_one_of_each_group_of_near_copies_stays(spark):
     long = " ".join(f"word{i}" for i in range(200))
     docs = _corpus(spark, [(3, long, "en", "a", 1, "x"), (5, long + " end", None, "b", 1, None), (7, None, None, None, None, None), (8, "", "en", "a", 0, "x")])

@@ -86,6 +86,17 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert vectors.near_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    random = np.random.default_rng(4)
+    rows = [v + random.normal(size=n) * 0.1 for n, size in ((16, 60), (5, 40), (3, 6)) for v in random.normal(size=(3, n)) for _ in range(size // 3)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    near = [(i, j) for i, a in enumerate(rows) for j, b in enumerate(rows) if i != j and len(a) == len(b) and a @ b >= 0.9 * np.linalg.norm(a) * np.linalg.norm(b)]
+    counts, classes = Counter(i for i, _ in near), _classes(range(len(rows)), near)
+    for cell_vectors in (10, 4000):
+        got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vectors.near_vectors(table, cell_vectors=cell_vectors).collect()}
+        assert got == {i: (counts[i], classes[i]) for i in range(len(rows))} and counts[70] > 0
+
+
 def test_links_across_many_cells_are_all_found(spark, monkeypatch):
     monkeypatch.setattr(vectors, "TRAINING_PER_CELL", 1)
     random = np.random.default_rng(8)
