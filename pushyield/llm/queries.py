@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pushyield.llm import languages, mixing, near_copies, pieces, private_data, quality, token_files, top_k, toxicity, vectors
+from pushyield.llm import languages, mixing, near_copies, pieces, private_data, quality, rules, token_files, top_k, toxicity, vectors
 from pushyield.llm.batches import split_bucket
 from pushyield.session import run_folder
 
@@ -85,3 +85,9 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_top_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     return top_k.best_matches(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document and whether it passes the quality rules, learned from labels outside the held-out fifth."""
+    documents = table(spark, folder, "documents")
+    return rules.apply_rules(documents, rules.fit_rules(documents, table(spark, folder, "labels")))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pushyield.session import stored
 
 #: Symbols of the reduced alphabet; more of them mean more neighbours to look up and fewer words to verify.
-SYMBOLS = 12
+SYMBOLS = 8
 #: Letters whose neighbours are generated at once.
 SLICE_LETTERS = 8192
 #: Letters up to which the built-in edit distance is used.
@@ -115,7 +115,8 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     words = stored(vocabulary.select("word", "n").mapInArrow(shaped, "word string, n long, shape long"), "shapes")
     shapes = words.groupBy("shape").agg(F.min("word").alias("word"))
     around = shapes.select("shape", "word").mapInArrow(neighbours, "shape long, other long")
-    pairs = around.join(words.select(F.col("shape").alias("other")).distinct(), "other").distinct()
+    # Spark cannot foresee how many neighbours there are: in a semi join it never broadcasts them, and stored pairs show their size
+    pairs = stored(around.join(words.select(F.col("shape").alias("other")), "other", "left_semi").distinct(), "shape_pairs")
     others = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("shape").alias("other"))
     candidates = words.join(pairs, "shape").join(others, "other")
     return candidates.where(one_edit_apart("word", "near")).select("word", "n", "near", "near_n")
