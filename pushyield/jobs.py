@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pushyield.config import DEFAULT_AS_OF, AsOfRange, RunConfig, to_date
-from pushyield.operators import approx, quality, reports
+from pushyield.operators import approx, quality, reports, revenue, traffic, trend
+from pushyield.operators.cells import cell_days
 from pushyield.operators.keys import CELL
+from pushyield.operators.prepare import advertiser_allowlist
 from pushyield.plans.allocation_plan import AllocationPlan, WholeHistory
 from pushyield.session import run_folder
 from pushyield.sources import sinks
@@ -504,3 +506,35 @@ def trend_alerts(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_
     """Cells whose daily RPM is falling steadily, with their current share."""
     p = _plan(spark, folder, as_of).with_stored_days()
     return reports.trend_alerts(p.fit, p.allocation, max_slope, min_r_squared, min_points).drop("as_of")
+
+
+# acting on the allocation ----------------------------------------------------------------
+def send_quotas(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Whole-number delivery quotas per advertiser for the coming day."""
+    p = _plan(spark, folder, as_of)
+    return traffic.send_quotas(p.allocation_with_volume, p.cfg).drop("as_of")
+
+
+def rpm_uncertainty(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Standard error of each cell's window RPM and its distance to the segment's leader."""
+    p = _plan(spark, folder, as_of)
+    return traffic.rpm_uncertainty(p.days, p.runs, p.cfg).drop("as_of")
+
+
+def volume_response(spark: SparkSession, folder: str) -> DataFrame:
+    """How each advertiser's RPM responds to more traffic, per market, over all dates."""
+    history = _history(spark, folder)
+    served = advertiser_allowlist(history.delivery_prepared, history.cfg.advertisers)
+    return trend.volume_response(cell_days(history.revenue_prepared, served))
+
+
+# revenue over time --------------------------------------------------------------------------
+def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Push revenue earned so far by each user cohort and market."""
+    history = _history(spark, folder)
+    return revenue.cohort_revenue(history.revenue_prepared, history.delivery_prepared, history.cfg)
+
+
+def revenue_month_close(spark: SparkSession, folder: str, close_days: int = 5) -> DataFrame:
+    """Monthly revenue per network as booked at close, and what changed afterwards."""
+    return revenue.revenue_month_close(load_tables(spark, folder).revenue, close_days)

@@ -14,6 +14,8 @@ advertiser, so no window partition grows with the data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,25 +26,27 @@ ALLOCATION_COLUMNS = ["market", "advertiser", "age_bucket", "platform", "rpm", "
                       "score_linear", "score_quadratic", "alloc_by_slope", "alloc_by_rpm"]
 
 
-def score(period_with_slope: DataFrame, cfg: RunConfig, missing_slope: float | None = 0.0) -> DataFrame:
+def score(period_with_slope: DataFrame, cfg: RunConfig, missing_slope: float | None = 0.0,
+          keep: Sequence[str] = ()) -> DataFrame:
     """Shares, scores and allocations of in-band cells that carry ``slope``.
 
     Only the configured trend advertisers keep their slope.
     missing_slope  slope used where the cell has no trend or a NULL one; with
                    None such a cell keeps NULL scores and the segment's other
                    cells are normalized without it.
+    keep           further columns to carry along.
     """
     seg = Window.partitionBy("as_of", *SEGMENT)
     base = F.lit(float(cfg.base))
     trend = F.when(F.col("advertiser").isin(list(cfg.trend_advertisers)), F.col("slope"))
     slope = trend if missing_slope is None else F.coalesce(trend, F.lit(float(missing_slope)))
-    shared = period_with_slope.select("as_of", *CELL, "rpm", slope.cast("double").alias("slope"),
+    shared = period_with_slope.select("as_of", *CELL, *keep, "rpm", slope.cast("double").alias("slope"),
                                       F.try_divide(F.col("rpm"), F.sum("rpm").over(seg)).alias("share"))
     scored = shared.withColumns({
         "score_linear": F.col("share") * (base + F.col("slope")) / base,
         "score_quadratic": F.col("share") * F.col("share") * (base + F.col("slope")) / base})
     return scored.select(
-        "as_of", *ALLOCATION_COLUMNS[:-2],
+        "as_of", *ALLOCATION_COLUMNS[:-2], *keep,
         F.try_divide(F.col("score_linear"), F.sum("score_linear").over(seg)).alias("alloc_by_slope"),
         F.try_divide(F.col("score_quadratic"), F.sum("score_quadratic").over(seg)).alias("alloc_by_rpm"))
 

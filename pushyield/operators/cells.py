@@ -20,6 +20,8 @@ instead of reusing one exchange.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +56,18 @@ def day_grain(prepared_revenue: DataFrame, prepared_delivery: DataFrame) -> Data
                  F.sum("_d").cast("long").alias("delivery_rows")))
 
 
+def cell_days(prepared_revenue: DataFrame, prepared_delivery: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
+    """Revenue and receives per day and cell (or coarser ``keys``), with no
+    floor and no band; a side without rows is 0."""
+    rev = prepared_revenue.select(F.col("date").alias("day"), *keys, F.col("revenue").cast(REVENUE_TYPE).alias("revenue"),
+                                  F.lit(0).cast("long").alias("receives"))
+    dl = prepared_delivery.select(F.col("business_date").alias("day"), *keys,
+                                  F.lit(0).cast(REVENUE_TYPE).alias("revenue"), "receives")
+    return (rev.unionByName(dl).groupBy("day", *keys)
+            .agg(F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
+                 F.coalesce(F.sum("receives"), F.lit(0)).alias("receives")))
+
+
 def _floored(groups: DataFrame, cfg: RunConfig) -> DataFrame:
     """Country groups with the volume floor applied to their deliveries."""
     passes = (F.col("delivery_rows") > 0) & (F.col("receives") > F.lit(cfg.min_receives))

@@ -34,6 +34,20 @@ def trend_fit(daily: DataFrame) -> DataFrame:
                   .alias("r_squared")))
 
 
+def volume_response(cell_days: DataFrame) -> DataFrame:
+    """How RPM moves with traffic per market and advertiser: the slope of log
+    RPM on log receives over days, both centred within each cell, so that only
+    a cell's own ups and downs count.  0 means that RPM holds as traffic grows,
+    -1 that revenue does not grow at all."""
+    used = cell_days.where((F.col("revenue") > 0) & (F.col("receives") > 0))
+    x, revenue = F.ln("receives"), F.ln(F.col("revenue").cast("double"))
+    per_cell = (used.select(*CELL, x.alias("x"), (revenue - x).alias("y")).groupBy(*CELL)
+                .agg(F.count(F.lit(1)).alias("days"), F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx")))
+    return (per_cell.groupBy("market", "advertiser")
+            .agg(F.count(F.lit(1)).alias("cells"), F.sum("days").alias("cell_days"),
+                 F.try_divide(F.sum("sxy"), F.sum("sxx")).alias("response")))
+
+
 def trend_forecast(fit: DataFrame, cfg: RunConfig, horizon: int = 7) -> DataFrame:
     """Extrapolate each fitted line ``horizon`` days past its window."""
     h = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")

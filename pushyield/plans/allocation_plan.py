@@ -151,6 +151,11 @@ class AllocationPlan:
     def allocation(self) -> DataFrame:
         return alloc_ops.score(self.cells_with_trend.where("in_band"), self.cfg, missing_slope=0.0)
 
+    @cached_property
+    def allocation_with_volume(self) -> DataFrame:
+        """The allocation with each cell's window receives."""
+        return alloc_ops.score(self.cells_with_trend.where("in_band"), self.cfg, keep=["receives"])
+
     @cached_property
     def allocation_null_slope(self) -> DataFrame:
         return alloc_ops.score(self.cells_with_trend.where("in_band"), self.cfg, missing_slope=None)
