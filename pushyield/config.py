@@ -93,10 +93,11 @@ def to_date(value: dt.date | str) -> dt.date:
 
 @dataclass(frozen=True)
 class AsOfRange:
-    """Inclusive range of run dates computed together in one plan."""
+    """Inclusive range of run dates, every ``step`` days, computed together in one plan."""
 
     first: dt.date
     last: dt.date
+    step: int = 1
 
     @classmethod
     def single(cls, as_of: dt.date | str) -> "AsOfRange":
@@ -109,4 +110,4 @@ class AsOfRange:
 
     def dates(self) -> list[dt.date]:
         n = (self.last - self.first).days
-        return [self.first + dt.timedelta(days=i) for i in range(n + 1)]
+        return [self.first + dt.timedelta(days=i) for i in range(0, n + 1, self.step)]

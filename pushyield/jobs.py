@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pushyield.config import DEFAULT_AS_OF, AsOfRange, RunConfig, to_date
-from pushyield.operators import approx, quality, reports, revenue, traffic, trend
+from pushyield.functions.ratios import rpm
+from pushyield.operators import approx, levels, quality, reports, revenue, traffic, trend
 from pushyield.operators.cells import cell_days
 from pushyield.operators.keys import CELL
 from pushyield.operators.prepare import advertiser_allowlist
@@ -528,6 +529,44 @@ def volume_response(spark: SparkSession, folder: str) -> DataFrame:
     return trend.volume_response(cell_days(history.revenue_prepared, served))
 
 
+def capped_allocation(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF,
+                      caps: dict[str, float] | float = 0.3) -> DataFrame:
+    """Recommended split when no advertiser may take more than a set part of a market's traffic."""
+    from pushyield.plans.capped import capped_allocation as capped
+    return capped(_plan(spark, folder, as_of).allocation_with_volume, caps)
+
+
+def allocation_adherence(spark: SparkSession, folder: str, first_as_of: DateLike = "2024-02-15",
+                         last_as_of: DateLike = "2024-03-31", history: str | None = None) -> DataFrame:
+    """How closely each day's traffic followed the split recommended that morning.
+
+    The recommendations come from the stored table ``history`` (as written by
+    ``allocation_history``) or, without one, are computed."""
+    from pushyield.plans.history import adherence, read_history, realized_cells
+    first, last = to_date(first_as_of), to_date(last_as_of)
+    # the day groups also cover the last run date itself
+    days = _plan(spark, folder, first).for_runs(AsOfRange(first, last + dt.timedelta(days=1)))
+    plan = days.with_stored_days(AsOfRange(first, last))
+    advised = read_history(spark, history, first, last) if history else plan.allocation
+    return adherence(advised, realized_cells(plan.days, plan.cfg, first, last), plan.cfg)
+
+
+def rpm_change_drivers(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Why each market's RPM moved against the previous window: yield per cell, or traffic between cells."""
+    curr = to_date(as_of)
+    p = _plan(spark, folder, curr)
+    prev = curr - dt.timedelta(days=p.cfg.days)
+    return reports.rpm_change_drivers(p.for_runs(AsOfRange(prev, curr, p.cfg.days)).cells, prev, curr)
+
+
+def rpm_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """When each advertiser's daily RPM in a market moved to a new lasting level."""
+    history = _history(spark, folder)
+    served = advertiser_allowlist(history.delivery_prepared, history.cfg.advertisers)
+    daily = cell_days(history.revenue_prepared, served, ["market", "advertiser"]).where(F.col("receives") > 0)
+    return levels.rpm_change_points(daily.withColumn("rpm", rpm("revenue", "receives", history.cfg.per)))
+
+
 # revenue over time --------------------------------------------------------------------------
 def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Push revenue earned so far by each user cohort and market."""
@@ -538,3 +577,8 @@ def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_month_close(spark: SparkSession, folder: str, close_days: int = 5) -> DataFrame:
     """Monthly revenue per network as booked at close, and what changed afterwards."""
     return revenue.revenue_month_close(load_tables(spark, folder).revenue, close_days)
+
+
+def revenue_completion(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """What each network's recent push revenue will come to once late reports are in."""
+    return revenue.revenue_completion(load_tables(spark, folder).revenue, to_date(as_of))

@@ -271,6 +271,33 @@ def allocation_change(allocation_two_days: DataFrame, prev_as_of, curr_as_of) ->
                          status.alias("status"))
 
 
+def rpm_change_drivers(cells: DataFrame, prev_as_of, curr_as_of) -> DataFrame:
+    """What each cell added to the change of its market's RPM between two runs.
+
+    With deliveries on both sides, the change splits into the effect of the
+    cell's own RPM (at its mean part of the traffic) and of its part of the
+    traffic (at its mean RPM); a cell with one side only is all traffic mix."""
+    def of(as_of, column):
+        return F.max(F.when(F.col("as_of") == F.lit(as_of), F.col(column)))
+
+    sides = {"prev": prev_as_of, "curr": curr_as_of}
+    merged = cells.groupBy(*CELL).agg(*[of(day, c).alias(f"{side}_{c}") for side, day in sides.items() for c in ("revenue", "receives", "rpm")])
+    # written once, as the markets' totals are joined back
+    merged = stored(merged, "two_periods")
+    totals = merged.groupBy("market").agg(*[F.sum(f"{side}_receives").alias(f"{side}_total") for side in sides])
+    both = merged.join(totals, "market")
+
+    weight, added = ({side: F.coalesce(F.try_divide(F.lit(scale) * F.coalesce(f"{side}_{c}", F.lit(0)).cast("double"), F.col(f"{side}_total").cast("double")))
+                      for side in sides} for c, scale in (("receives", 1.0), ("revenue", 1000.0)))
+    change = added["curr"] - added["prev"]
+    lasting = (F.col("prev_receives") > 0) & (F.col("curr_receives") > 0)
+    rate = (weight["prev"] + weight["curr"]) / 2 * (F.col("curr_rpm") - F.col("prev_rpm"))
+    mix = (F.col("prev_rpm") + F.col("curr_rpm")) / 2 * (weight["curr"] - weight["prev"])
+    return both.select(*CELL, "prev_rpm", "curr_rpm", change.alias("change"),
+                       F.when(change.isNotNull(), F.when(lasting, rate).otherwise(F.lit(0.0))).alias("rate_effect"),
+                       F.when(lasting, mix).otherwise(change).alias("mix_effect"))
+
+
 GRID_METRICS = ("rpm", "share", "slope", "alloc_by_slope", "alloc_by_rpm")
 
 

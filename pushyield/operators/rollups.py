@@ -50,8 +50,10 @@ def spread_over_runs(daily: DataFrame, day_col: str, runs: AsOfRange, days: int)
     d = F.col(day_col)
     start = F.greatest(F.date_add(d, 1), F.lit(runs.first))
     stop = F.least(F.date_add(d, days), F.lit(runs.last))
-    run_dates = F.when(d.isNotNull(),
-                       F.filter(F.sequence(start, F.greatest(start, stop)), lambda x: x <= stop))
+    wanted = lambda x: x <= stop
+    if runs.step > 1:
+        wanted = lambda x: (x <= stop) & (F.datediff(x, F.lit(runs.first)) % runs.step == 0)
+    run_dates = F.when(d.isNotNull(), F.filter(F.sequence(start, F.greatest(start, stop)), wanted))
     return daily.withColumn("as_of", F.explode_outer(run_dates)).where(F.col("as_of").isNotNull())
 
 

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pushyield.config import AsOfRange, RunConfig
 from pushyield.functions.markets import market_of
 from pushyield.functions.ratios import rpm
+from pushyield.operators.cells import known_advertiser
 from pushyield.operators.keys import CELL, SEGMENT, null_safe_join
 from pushyield.plans.allocation_plan import AllocationPlan
 from pushyield.plans.progress import done_dates, mark_dates
@@ -81,3 +82,24 @@ def backtest(allocations: DataFrame, realized: DataFrame, cfg: RunConfig) -> Dat
     return (seg.withColumn("actual_rpm", actual)
             .withColumn("lift", F.try_divide(F.col("recommended_rpm"), F.col("actual_rpm")) - F.lit(1.0))
             .select("as_of", *SEGMENT, "recommended_rpm", "actual_rpm", "lift"))
+
+
+def adherence(allocations: DataFrame, realized: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Per run date and cell: the recommended part of the segment's traffic beside the actual one.
+
+    ``overlap`` sums the smaller of the two over the segment: 1 if the split was
+    followed exactly, 0 if not at all.  Segments without a recommendation are
+    left out.  A segment holds one row per advertiser, so windows stay small.
+    """
+    advised = allocations.select("as_of", *CELL, F.coalesce("alloc_by_rpm", F.lit(0.0)).alias("recommended_share"),
+                                 F.lit(0).cast("long").alias("receives"), F.lit(True).alias("advised"))
+    served = realized.where(known_advertiser(cfg) & (F.col("receives") > 0)).select(
+        F.col("day").alias("as_of"), *CELL, F.lit(0.0).alias("recommended_share"), "receives", F.lit(False).alias("advised"))
+    seg = Window.partitionBy("as_of", *SEGMENT)
+    cells = (advised.unionByName(served).groupBy("as_of", *CELL)
+             .agg(F.sum("recommended_share").alias("recommended_share"), F.sum("receives").cast("long").alias("receives"), F.max("advised").alias("advised"))
+             .withColumn("advised", F.max("advised").over(seg)).where("advised")
+             .withColumn("actual_share", F.try_divide(F.col("receives").cast("double"), F.sum("receives").over(seg).cast("double"))))
+    common = F.when(F.col("actual_share").isNotNull(), F.least("recommended_share", "actual_share"))
+    return cells.select("as_of", *CELL, "recommended_share", "receives", "actual_share",
+                        (F.col("actual_share") - F.col("recommended_share")).alias("gap"), F.sum(common).over(seg).alias("overlap"))

@@ -1,4 +1,4 @@
--- Window facts for as_of 2024-03-25 (14 days: 2024-03-11 .. 2024-03-24).
+-- Facts of the ${days} days before ${as_of} that were loaded by ${loaded}, and what the allocation makes of them.
 WITH wb AS (
   SELECT lower(rtrim(revenuestream)) AS k_rs, lower(rtrim(widget_id)) AS k_w, age_bucket FROM widget_buckets
 ),
@@ -9,7 +9,7 @@ rev_norm AS (
               WHEN 'netd' THEN 'NetD' ELSE rtrim(r.revenuestream) END AS revenuestream,
          rtrim(r.widget_id) AS widget_id, lower(rtrim(r.platform)) AS platform, r.revenue
   FROM revenue_daily r
-  WHERE r.date BETWEEN DATE '2024-03-11' AND DATE '2024-03-24' AND lower(rtrim(r.category)) = 'push' AND (TRUE)
+  WHERE r.date BETWEEN DATE '${as_of}' - ${days} AND DATE '${as_of}' - 1 AND lower(rtrim(r.category)) = 'push' AND r.loaded_at <= TIMESTAMP '${loaded}'
 ),
 rev AS (
   SELECT n.date, n.country, CASE WHEN n.country IN ('US', 'GB', 'CA', 'IN') THEN n.country ELSE 'Other' END AS market,
@@ -29,7 +29,8 @@ del AS (
   FROM delivery_rollup d
   LEFT JOIN age_ranges ar ON date_diff('day', d.userclass, d.date) >= ar.lo_days
                           AND date_diff('day', d.userclass, d.date) < ar.hi_days
-  WHERE CAST(d.timeslice - INTERVAL 4 HOUR AS DATE) BETWEEN DATE '2024-03-11' AND DATE '2024-03-24' AND (TRUE)
+  WHERE CAST(d.timeslice - INTERVAL 4 HOUR AS DATE) BETWEEN DATE '${as_of}' - ${days} AND DATE '${as_of}' - 1
+    AND d.ingested_at <= TIMESTAMP '${loaded}'
 ),
 del_groups AS (
   SELECT country, CASE WHEN country IN ('US', 'GB', 'CA', 'IN') THEN country ELSE 'Other' END AS market, advertiser, age_bucket, platform,
@@ -61,7 +62,7 @@ daily_del AS (
   HAVING coalesce(sum(receives), 0) > 500
 ),
 daily_all AS (
-  SELECT market, date, CAST(date_diff('day', DATE '2024-03-25', date) + 15 AS INTEGER) AS day_index,
+  SELECT market, date, CAST(date_diff('day', DATE '${as_of}', date) + ${days} + 1 AS INTEGER) AS day_index,
          advertiser, age_bucket, platform, revenue, receives,
          coalesce(1000 * CAST(revenue AS DOUBLE) / nullif(CAST(receives AS DOUBLE), 0), 0) AS rpm
   FROM (
