@@ -111,19 +111,22 @@ def fit_languages(documents: DataFrame, bound: int = TRAINING_DOCUMENTS) -> Lang
     if not shares:
         return LanguageModel(np.ones(len(found), np.float32), np.zeros((0, len(found)), np.float32), (), np.zeros(0))
     least_share = rows.sparkSession.createDataFrame([(k, int(v * (2**31 - 1))) for k, v in shares.items()], "lang string, most int")
-    sample = rows.select("doc_id", "text", "lang").join(least_share, "lang").where(F.abs(F.hash(F.lit("training"), "doc_id")) <= F.col("most"))
-    taught = with_results(sample, "text", ["doc_id", "lang"], "counts binary", counted).toPandas().sort_values("doc_id")
+    # small, as the model holds centroids of every language
+    sample = rows.select("doc_id", "text", "lang").join(F.broadcast(least_share), "lang").where(F.abs(F.hash(F.lit("training"), "doc_id")) <= F.col("most"))
     weights = np.log((1 + found.max()) / (1 + found)).astype(np.float32) + 0.1
-    centroids, languages, least = [], [], []
-    for language, own in taught.groupby("lang"):
-        vectors = _vectors(np.stack([np.frombuffer(x, "<f4") for x in own["counts"]]), weights)
+
+    def learn(own: pa.Table) -> pa.Table:
+        """The centroids of one language."""
+        vectors = _vectors(np.stack([np.frombuffer(x, "<f4") for x in own.sort_by("doc_id")["counts"].to_pylist()]), weights)
         middle, nearest, cosines = cluster(vectors, CENTROIDS)
-        for k in range(len(middle)):
-            inside = cosines[nearest == k]
-            centroids.append(middle[k])
-            languages.append(language)
-            least.append(np.quantile(inside, REJECTED_SHARE) if len(inside) else 0.0)
-    return LanguageModel(weights, np.stack(centroids), tuple(languages), np.array(least))
+        least = [float(np.quantile(cosines[nearest == k], REJECTED_SHARE)) if (nearest == k).any() else 0.0 for k in range(len(middle))]
+        return pa.table({"lang": own["lang"].slice(0, 1).take([0] * len(middle)), "k": pa.array(range(len(middle)), pa.int32()),
+                         "centroid": pa.array([x.astype("<f4").tobytes() for x in middle], pa.binary()), "least": least})
+
+    taught = with_results(sample, "text", ["doc_id", "lang"], "counts binary", counted)
+    learned = taught.groupBy("lang").applyInArrow(learn, "lang string, k int, centroid binary, least double").toPandas().sort_values(["lang", "k"])
+    centroids = np.array([np.frombuffer(x, "<f4") for x in learned["centroid"]], np.float32).reshape(-1, len(found))
+    return LanguageModel(weights, centroids, tuple(learned["lang"]), learned["least"].to_numpy(float))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -12,8 +12,10 @@ the span classifier that decides.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from hashlib import sha256
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,8 @@ _NAME = re.compile(r"(\w*)[\"']?\s?$")
 _NAMED_VALUE = re.compile(r"[^\s\"'<>,;&(){}\[\]|]*[^\s\"'<>,;&(){}\[\]|.:]")
 #: Characters from which on a value can be a secret whatever its name.
 UNNAMED_SECRET = 16
-_CONTACT = re.compile(r"(?<![0-9+(.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])|(?<=[A-Za-z0-9])\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]{1,63}(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z0-9-]{1,63})+")
+# North American groups; a trunk zero with five equal pairs, or with an area code and a longer number; a spelled-out address
+_CONTACT = re.compile(r"(?<![0-9+(.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])|(?P<trunk>(?<![0-9+(.-])(?:0[1-9](?P<gap>[\x20.-])[0-9]{2}(?:(?P=gap)[0-9]{2}){3}|\(?0[1-9][0-9]{1,4}\)?\x20?[\x20/-]\x20?[0-9]{5,9})(?![0-9.-]))|(?<=[A-Za-z0-9])\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]{1,63}(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z0-9-]{1,63})+")
 #: Names of credentials, and endings of mail domains.
 SECRET_NAMES = frozenset(["token", "secret", "password", "passwd", "pwd", "key", "apikey", "api_key", "auth", "credential"])
 DOMAIN_ENDINGS = frozenset(["com", "org", "net", "edu", "gov", "info", "io", "de", "fr", "es", "uk"])
@@ -96,10 +99,13 @@ def candidates(text: str, taken: Sequence[Span]) -> list[tuple[Span, tuple[int,
         while spelled and start and text[start - 1] in _LOCAL:
             start -= 1
         ending = re.split(r"[^a-z]+", match[0].lower())[-1]
-        listed = (1 if ending in DOMAIN_ENDINGS else -1) if spelled else (1 if match[0].lstrip("(")[0] not in "01" else -1)
-        found.append(((5, start, match.end()), (1 if spelled or "(" in match[0] or match[0].count("-") == 2 else 0, listed, _cue(text, start))))
+        listed = (1 if ending in DOMAIN_ENDINGS else -1) if spelled else (1 if match["trunk"] or match[0].lstrip("(")[0] not in "01" else -1)
+        found.append(((5, start, match.end()), (1 if spelled or match["gap"] or "(" in match[0] or match[0].count("-") == 2 else 0, listed, _cue(text, start))))
+    # of the taken spans that start before a candidate ends, the one that reaches furthest tells whether any overlaps
+    taken = sorted((start, end) for _, start, end in taken)
+    starts, reach = [start for start, _ in taken], [0, *accumulate((end for _, end in taken), max)]
     return [(span, (*votes, span[0], min((span[2] - span[1]) // 16, 3), min(4 * sum(map(str.isdigit, text[span[1]:span[2]])) // (span[2] - span[1]), 3)))
-            for span, votes in found if not any(span[1] < end and start < span[2] for _, start, end in taken)]
+            for span, votes in found if reach[bisect_left(starts, span[2])] <= span[1]]
 
 
 def _cue(text: str, start: int) -> int:

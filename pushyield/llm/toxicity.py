@@ -53,25 +53,24 @@ def maximal_segments(scores: Sequence[float]) -> list[tuple[int, int, float]]:
     """Start, end and total of every maximal segment of positive total, in one pass with a stack.
 
     A segment is maximal if no part of it and no longer one that holds it has a
-    higher total, as Ruzzo and Tompa define it.
+    higher total, as Ruzzo and Tompa define it.  Each segment knows the nearest
+    earlier one that begins at a lower total, so none is looked at again.
     """
-    found: list[tuple[int, int, float, float]] = []  # start, end, total before, total after
+    found: list[tuple[int, int, float, float, int]] = []  # start, end, total before, total after, nearest that begins lower
     total = 0.0
     for at, score in enumerate(scores):
         before, total = total, total + score
         if score <= 0:
             continue
-        start = at
-        while found:
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= before:
-                k -= 1
-            if k < 0 or found[k][3] >= total:
-                break
-            start, before = found[k][0], found[k][2]
+        start, k = at, len(found) - 1
+        while k >= 0 and found[k][2] >= before:
+            k = found[k][4]
+        while k >= 0 and found[k][3] < total:
+            start, before, lower = found[k][0], found[k][2], found[k][4]
             del found[k:]
-        found.append((start, at + 1, before, total))
-    return [(start, end, after - before) for start, end, before, after in found]
+            k = lower
+        found.append((start, at + 1, before, total, k))
+    return [(start, end, after - before) for start, end, before, after, _ in found]
 
 
 def _keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

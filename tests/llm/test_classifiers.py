@@ -1,5 +1,7 @@
 """Held-out accuracy of the text classifiers, and defined results for empty and odd rows."""
 
+import time
+
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,15 +11,29 @@ from pushyield.llm import languages, quality, queries, toxicity
 ODD = (None, "", "   \n", "123 !!", "x" * 300_000, "word " * 50_000)
 
 
-def _held_out(result, labels, label):
+def _right(result, labels, label):
+    """The part of held-out rows predicted right: of all, of label 0 and of label 1."""
     rows = result.where("held_out").join(labels.where(f"{label} is not null"), "doc_id").toPandas()
-    return (rows["predicted"] == rows[label]).mean()
+    right = rows["predicted"] == rows[label]
+    return [right.mean(), right[rows[label] == 0].mean(), right[rows[label] == 1].mean()]
 
 
 def test_quality_and_toxicity_on_held_out_rows(spark, folder):
     labels = queries.table(spark, folder, "labels")
-    assert _held_out(queries.document_quality(spark, folder), labels, "quality") > 0.95
-    assert _held_out(queries.document_toxicity(spark, folder), labels, "toxic") > 0.9
+    every, poor, good = _right(queries.document_quality(spark, folder), labels, "quality")
+    assert every > 0.95 and poor > 0.75 and good > 0.97
+    every, clean, toxic = _right(queries.document_toxicity(spark, folder), labels, "toxic")
+    assert every > 0.9 and clean > 0.97 and toxic >= 0.5
+
+
+def test_foreign_texts_are_rejected(spark):
+    """A model of two languages gives texts in neither a label, but marks them."""
+    words = {"a": "stone river wind forest light".split(), "b": "kaivo puu joki metsä valo".split()}
+    rows = [(i, " ".join(words["ab"[i % 2]][(i * k) % 5] for k in range(1, 30)), "ab"[i % 2]) for i in range(400)]
+    model = languages.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(1, rows[2][1]), (2, rows[3][1]), (3, "Щ ъ ю я ы ж " * 30)], "doc_id long, text string")
+    assert [(r["lang_pred"], r["rejected"]) for r in languages.identify_languages(asked, model).orderBy("doc_id").collect()][:2] == [("a", False), ("b", False)]
+    assert languages.identify_languages(asked, model).where("doc_id = 3").first()["rejected"]
 
 
 def test_languages_on_held_out_rows(spark, folder):
@@ -50,6 +66,13 @@ def test_maximal_segments_match_their_recursive_definition(scores):
     assert all(sum(scores[a:b]) == total > 0 for a, b, total in found)
 
 
+def test_a_text_with_very_many_hits_takes_linear_time():
+    started = time.perf_counter()
+    assert len(toxicity.maximal_segments([1.0, -2.0] * 200_000)) == 200_000
+    assert len(toxicity.maximal_segments([2.0, -1.0] * 200_000)) == 1
+    assert time.perf_counter() - started < 10
+
+
 def test_support_vectors_separate_two_features():
     rows = [np.array([1, 2]), np.array([1, 3])] * 20
     model = quality.fit_support_vectors(rows, np.array([0, 1] * 20))

@@ -54,6 +54,7 @@ def test_a_group_larger_than_a_block_is_compared_in_full(spark, texts, monkeypat
     docs = texts(*rows)
     got = {r[0]: tuple(r)[1:] for r in near_copies.near_copies(docs, 2).collect()}
     assert got == _text_classes(list(enumerate(rows)), 2)
+    assert near_copies.near_copies(docs.limit(0)).count() == 0
 
 
 def test_components_of_long_chains_and_stars(spark):
@@ -126,3 +127,4 @@ def test_best_matches_equal_brute_force(spark, monkeypatch):
             scores = sorted((-int(sum(a * b for a, b in zip(query, v))), j) for j, v in sound if j != i)[:5]
             assert got.pop(i) == [(n, j, -s) for n, (s, j) in enumerate(scores, 1)]
     assert not got
+    assert top_k.best_matches(table.limit(0), F.lit(True)).count() == 0

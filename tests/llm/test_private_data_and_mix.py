@@ -1,12 +1,15 @@
 """Personal data spans follow their patterns; mixes meet their targets."""
 
 import re
+import time
 from collections import defaultdict
+from hashlib import sha256
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pushyield.llm import mixing, private_data
+from pushyield.llm import mixing, private_data, queries
 
 
 def _plain_spans(text):
@@ -29,6 +32,33 @@ def test_spans_equal_plain_patterns(text):
     assert private_data.pattern_spans(text) == _plain_spans(text)
 
 
+def test_counts_and_digest_follow_from_the_plain_patterns(spark, folder):
+    docs = queries.table(spark, folder, "documents")
+    got = {r["doc_id"]: r for r in queries.document_private_data(spark, folder).collect()}
+    for r in docs.collect():
+        spans, found = _plain_spans(r["text"] or ""), got[r["doc_id"]]
+        assert [found[f"n_{kind}"] for kind in private_data.KINDS[:4]] == [sum(s[0] == k for s in spans) for k in range(4)]
+        joined = ",".join(f"{private_data.KINDS[k]}:{a}:{b}" for k, a, b in spans)
+        assert found["base_sha256"] == sha256(joined.encode()).hexdigest() and found["spans"].startswith(joined)
+
+
+def test_very_many_spans_take_linear_time():
+    # addresses and passwords are made up for the test
+    text = " ".join(f"a{i}@example.org password: secret{i}" for i in range(100_000))
+    started = time.perf_counter()
+    base = private_data.pattern_spans(text)
+    assert len(base) == len(private_data.candidates(text, base)) == 100_000
+    assert time.perf_counter() - started < 20
+
+
+@pytest.mark.parametrize("number", ["(212) 555-0147", "212-555-0147", "030 1234567", "(089) 12345678", "0221/555123", "01 23 45 67 89", "04.56.78.90.12"])
+def test_national_phone_numbers_are_candidates(number):
+    # numbers are made up for the test
+    for text in (number, f"call {number} or write"):
+        assert [text[a:b] for (_, a, b), _ in private_data.candidates(text, [])] == [number]
+    assert not private_data.candidates("on 01-02-2024, 0.12345 of 0123456789012 or 10 20 30 40 50", [])
+
+
 def test_secrets_are_found_and_everything_is_masked(texts):
     # credentials, numbers and addresses below are made up for the test
     secret = "9f3c" * 10
