@@ -1,10 +1,11 @@
 """Mix sources to target weights by Pareto order sampling.
 
 Every source gets a target number of words.  Each of its documents is expected
-in the mix target / source size times: the whole copies are certain, and for
-the remaining fraction documents are drawn in the order of their random odds
-divided by their inclusion odds; one that exceeds what is left of the target is
-passed over, until no further one fits.
+in the mix a number of times that falls slowly with its length, so that a few
+very long texts do not make up a source.  The whole copies are certain, and for
+the remaining fraction, its inclusion chance, documents are drawn in the order of
+their random odds divided by their inclusion odds; one that exceeds what is left
+of the target is passed over, until no further one fits.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pushyield.session import stored
 #: A rank is a whole number of LEVELS * STEP_BITS bits; the cut is searched that many bits at a time.
 STEP_BITS, LEVELS = 12, 3
 BROADCAST_SOURCES = 100_000
+#: A text of twice the length is expected 2 ** -LENGTH_POWER times as often.
+LENGTH_POWER = 0.25
 
 
 def word_count(text: str = "text") -> F.Column:
@@ -46,6 +49,24 @@ def source_targets(sizes: dict[str | None, int], weights: Sequence[float] = (3,
     return targets
 
 
+def expected_copies(words: dict[int, int], target: float, most: float) -> list[float]:
+    """Copies expected of a document in each length class (the binary logarithm of its words).
+
+    They fall with LENGTH_POWER, never exceed `most`, and bring `words`, the
+    source's words in each class, to the target.
+    """
+    falling = {k: 2.0 ** (-LENGTH_POWER * k) for k, n in words.items() if n}
+    copies, left = [0.0] * (max(words, default=0) + 1), target
+    while falling:
+        factor = left / sum(words[k] * x for k, x in falling.items())
+        full = [k for k, x in falling.items() if factor * x > most]
+        for k in full or list(falling):
+            copies[k] = most if full else factor * falling[k]
+            left -= copies[k] * words[k]
+            del falling[k]
+    return copies
+
+
 def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 17) -> DataFrame:
     """doc_id, size, source_size, target, taken (words the mix takes) and copies of every document.
 
@@ -56,17 +77,22 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
     spark = documents.sparkSession
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12).cast("double") + 0.5) / F.lit(2.0**52)
     sized = stored(documents.select("doc_id", "source", word_count().alias("size"), draw.alias("draw")), "mix")
-    # one row for each source reaches the driver
-    totals = sized.groupBy("source").agg(F.sum("size").alias("size")).collect()
-    sizes, shares = {row["source"]: row["size"] for row in totals}, []
+    # one row for each source and length class reaches the driver
+    length_class = F.length(F.bin("size")) - 1
+    words: dict[str | None, dict[int, int]] = {}
+    for source, k, size in sized.groupBy("source", length_class.alias("class")).agg(F.sum("size")).collect():
+        words.setdefault(source, {})[k] = size
+    sizes, shares = {source: sum(own.values()) for source, own in words.items()}, []
     for source, target in source_targets(sizes, weights, share, most).items():
-        expected = target / sizes[source] if sizes[source] else 0.0
-        whole = int(expected + 1e-9)
-        shares.append((source, sizes[source], target, whole, max(0.0, expected - whole), target - whole * sizes[source]))
-    plan = spark.createDataFrame(shares, "key string, source_size long, target double, whole int, inclusion double, rest double")
+        expected = expected_copies(words[source], target, most)
+        whole = [int(x + 1e-9) for x in expected]
+        certain = sum(n * whole[k] for k, n in words[source].items())
+        shares.append((source, sizes[source], target, whole, [max(0.0, x - n) for x, n in zip(expected, whole)], target - certain))
+    plan = spark.createDataFrame(shares, "key string, source_size long, target double, wholes array<int>, inclusions array<double>, rest double")
     odds = (F.col("draw") / (1 - F.col("draw"))) / (F.col("inclusion") / (1 - F.col("inclusion")))
     rank = F.when(F.col("inclusion") > 0, F.floor(odds / (1 + odds) * 2.0 ** (STEP_BITS * LEVELS)))
-    ranked = _with_source(sized, plan).withColumn("rank", rank)
+    own = {"whole": F.get("wholes", length_class), "inclusion": F.get("inclusions", length_class)}
+    ranked = _with_source(sized, plan).withColumns(own).drop("wholes", "inclusions").withColumn("rank", rank)
     cut = _with_source(ranked, _ranges(ranked, {row[0]: row[5] for row in shares}))
     drawn = F.coalesce(F.exists("ranges", lambda x: (F.col("rank") < x["end"]) & _fits(x["start"], x["left"])), F.lit(False))
     copies = F.col("whole") + drawn.cast("int")

@@ -99,6 +99,22 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_documents_are_drawn_by_their_own_chances(spark):
+    """Over many sources with equal documents, each length is taken about as often as expected."""
+    sizes, sources = [1, 2, 5, 9, 17, 33, 40, 70] * 60, 40
+    rows = [(s * len(sizes) + i, "w " * n, f"s{s}") for s in range(sources) for i, n in enumerate(sizes)]
+    result = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1,), share=0.5)
+    got = {r["size"]: r["copies"] for r in result.groupBy("size").agg({"copies": "avg"}).withColumnRenamed("avg(copies)", "copies").collect()}
+    words = defaultdict(int)
+    for n in sizes:
+        words[n.bit_length() - 1] += n
+    expected = mixing.expected_copies(words, 0.5 * sum(sizes), 2)
+    assert expected[0] > 1 > expected[1] > expected[6] and abs(sum(expected[k] * n for k, n in words.items()) - 0.5 * sum(sizes)) < 1e-9
+    off = {n: copies - expected[n.bit_length() - 1] for n, copies in got.items()}
+    # the last words of a target are filled up with short texts
+    assert max(map(abs, off.values())) < 0.06 and max(abs(x) for n, x in off.items() if n > 2) < 0.02, off
+
+
 def test_a_very_long_text_does_not_keep_a_source_from_its_target(spark):
     rows = [(1001 * s + i, "w " * (3 if i else 1000), f"s{s}") for s in range(24) for i in range(1001)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
