@@ -14,18 +14,19 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """id and component (smallest id that links reach) of every id that occurs in a link.
 
     In each round every id moves to the neighbour, or stays, that comes first in
-    a random order of that round; links then join the new places.  This keeps
-    components apart and together, and shrinks long chains by a constant factor
-    a round.  Only counts reach the driver.  Null ids link nothing; an empty
-    table gives an empty result.
+    the order of that round; links then join the new places.  This keeps
+    components apart and together.  Two rounds by id, which end stars around
+    their smallest id at once, are followed by one in a random order, which
+    shrinks long chains by a constant factor.  Only counts reach the driver.  Null ids
+    link nothing; an empty table gives an empty result.
     """
     links = stored(links.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), "links")
     moves: list[DataFrame] = []
     while not links.isEmpty():
-        order = F.xxhash64(F.lit(len(moves)), "to")
+        place = (lambda to: F.xxhash64(F.lit(len(moves)), to)) if len(moves) % 3 == 2 else (lambda to: F.lit(0))
         both = links.select(F.col("a").alias("id"), F.col("b").alias("to")).union(links.select(F.col("b"), F.col("a")))
-        first = both.groupBy("id").agg(F.min(F.struct(order.alias("order"), "to")).alias("best"))
-        stays = F.struct(F.xxhash64(F.lit(len(moves)), "id").alias("order"), F.col("id").alias("to"))
+        first = both.groupBy("id").agg(F.min(F.struct(place("to").alias("order"), "to")).alias("best"))
+        stays = F.struct(place("id").alias("order"), F.col("id").alias("to"))
         moves.append(stored(first.select("id", F.least("best", stays)["to"].alias("to")), "moves"))
         moved = (links.join(moves[-1].select(F.col("id").alias("a"), F.col("to").alias("x")), "a")
                  .join(moves[-1].select(F.col("id").alias("b"), F.col("to").alias("y")), "b"))

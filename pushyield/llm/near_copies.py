@@ -9,7 +9,7 @@
 4. Groups are packed into blocks of bounded size; a larger group is spread over
    several blocks, and every pair of its blocks meets in one task.  There all
    links are confirmed on the full sets through an inverted index, and only a
-   spanning forest of the links leaves the task.
+   star for each linked group leaves the task.
 5. Connected components of the confirmed links are the near-copy classes.
 """
 
@@ -30,8 +30,8 @@ from pushyield.llm.words import lower, mix, word_borders, word_hashes
 
 #: 2 * PERMUTATIONS values in bands of BAND_ROWS: a pair at 0.8 shares no band once in 300,000 cases.
 PERMUTATIONS, BAND_ROWS = 80, 5
-#: Documents that one side of a comparison holds, about.
-BLOCK_DOCUMENTS = 400
+#: Documents and shingles that one side of a comparison holds, about; a longer text is a side of its own.
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 400, 1_000_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -91,16 +91,17 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, np
             yield i, near
 
 
-def _forest(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect what linked_pairs connects, one fewer than documents at most."""
-    group, found = np.arange(len(ids)), []
+def _stars(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links from the smallest id of each group that linked_pairs connects to its other members."""
+    group = np.arange(len(ids))
     for i, near in linked_pairs(sets, percent) if len(sets) else ():
-        others, which = np.unique(group[near], return_index=True)
-        for other, j in zip(others, near[which]):
-            if other != group[i]:
-                group[group == other] = group[i]
-                found.append((ids[i], ids[j]))
-    return tuple(np.array(found, np.int64).reshape(-1, 2).T)
+        joined = np.unique(group[near])
+        joined = joined[joined != group[i]]
+        if len(joined):
+            group[np.isin(group, joined)] = group[i]
+    least = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(least, group, ids)
+    return least[group][least[group] != ids], ids[least[group] != ids]
 
 
 def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -121,7 +122,7 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
         return [pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
 
     signed = stored(with_results(documents, "text", ["doc_id"], "n_shingles long, print binary, bands array<long>", sign), "signatures")
-    copies = stored(signed.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "copies")
+    copies = stored(signed.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "copies")
     links = _confirmed_links(documents, copies, words, percent)
     classes = connected_components(links)
     first = copies.select("print", "first_id").join(classes.withColumnRenamed("id", "first_id"), "first_id", "left").select(
@@ -135,11 +136,14 @@ def _confirmed_links(documents: DataFrame, copies: DataFrame, words: int, percen
     """Links (a, b) between representatives that connect all of them that are linked."""
     banded = copies.select("first_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("first_id").alias("a"), F.max("first_id").alias("most")).where("a <> most").select("band", "a")
-    groups = stored(connected_components(banded.join(shared, "band").select("a", F.col("first_id").alias("b"))), "groups")
-    sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
-    bins = max(1, groups.count() // BLOCK_DOCUMENTS)
+    chained = connected_components(banded.join(shared, "band").select("a", F.col("first_id").alias("b")))
+    groups = stored(chained.join(copies.select(F.col("first_id").alias("id"), "n_shingles"), "id"), "groups")
+    # the share of a block that documents fill, by number or by length
+    filled = F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    sizes = groups.groupBy("component").agg(filled.alias("filled"))
+    bins = max(1, int(groups.agg(filled).first()[0] or 0))
     # a group of several blocks meets itself in every pair of blocks; small groups share a block
-    blocks = F.ceil(F.col("n") / BLOCK_DOCUMENTS)
+    blocks = F.ceil("filled")
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     placed = groups.join(sizes, "component").withColumn("blocks", blocks).withColumn("own", own)
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, "own").alias("i"), F.greatest(k, "own").alias("j")))
@@ -155,7 +159,7 @@ def _confirmed_links(documents: DataFrame, copies: DataFrame, words: int, percen
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
-        a, b = _forest(ids, [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()], percent)
+        a, b = _stars(ids, [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()], percent)
         return pa.table({"a": a, "b": b})
 
     dealt = sets.select("doc_id", "shingles", "big", F.explode("tasks").alias("task"))

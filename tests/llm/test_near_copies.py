@@ -57,6 +57,17 @@ def test_a_group_larger_than_a_block_is_compared_in_full(spark, texts, monkeypat
     assert near_copies.near_copies(docs.limit(0)).count() == 0
 
 
+def test_blocks_are_bounded_by_the_length_of_texts(spark, texts, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 150)
+    sizes, compared = near_copies._stars, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(near_copies, "_stars", lambda ids, sets, percent: compared.add(len(ids)) or sizes(ids, sets, percent))
+    base = [f"w{i}" for i in range(60)]
+    rows = [" ".join(base[:k] + [f"x{k}"] + base[k + 1:]) for k in range(12)]
+    got = {r[0]: tuple(r)[1:] for r in near_copies.near_copies(texts(*rows), 2).collect()}
+    assert got == _text_classes(list(enumerate(rows)), 2)
+    assert compared.value > len(rows)
+
+
 def test_components_of_long_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 40)] + [(5, 5), (3, 2), (3, 2)]
     got = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
