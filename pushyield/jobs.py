@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pushyield.config import DEFAULT_AS_OF, AsOfRange, RunConfig, to_date
 from pushyield.functions.ratios import rpm
-from pushyield.operators import approx, levels, quality, reports, revenue, traffic, trend
+from pushyield.operators import anomalies, approx, levels, quality, reports, revenue, traffic, trend
 from pushyield.operators.cells import cell_days
 from pushyield.operators.keys import CELL
 from pushyield.operators.prepare import advertiser_allowlist
@@ -582,3 +582,21 @@ def revenue_month_close(spark: SparkSession, folder: str, close_days: int = 5) -
 def revenue_completion(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
     """What each network's recent push revenue will come to once late reports are in."""
     return revenue.revenue_completion(load_tables(spark, folder).revenue, to_date(as_of))
+
+
+def delivery_outages(spark: SparkSession, folder: str, first_day: DateLike = "2024-02-15",
+                     last_day: DateLike = "2024-03-31", drop: float = 0.5) -> DataFrame:
+    """Runs of hours in which a market's deliveries collapsed, with the traffic lost."""
+    return anomalies.delivery_outages(load_tables(spark, folder).delivery, RunConfig(), to_date(first_day), to_date(last_day), drop)
+
+
+def revenue_outlier_impact(spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_AS_OF, factor: float = 100,
+                           out: str | None = None) -> DataFrame:
+    """Cells whose window RPM rests on revenue rows far above their placement's usual amount.
+
+    The rows are written to the table ``revenue_outliers`` for review."""
+    p = _plan(spark, folder, as_of)
+    review = os.path.join(out or run_folder(spark, "revenue_outliers"), "revenue_outliers")
+    found = anomalies.revenue_outliers(p.revenue_prepared, p.tables.revenue, p.cfg, factor)
+    found.write.mode("overwrite").parquet(review)
+    return anomalies.outlier_impact(p.cells, spark.read.schema(found.schema).parquet(review), p.cfg)
