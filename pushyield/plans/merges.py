@@ -22,12 +22,24 @@ from pushyield.functions.markets import ntz
 from pushyield.functions.text import canonical_name, lower_text, rtrim, upper_code
 from pushyield.plans.progress import applied_through, mark_applied, path_exists
 from pushyield.plans.replace import finish_replacement, replace_partitions
+from pushyield.session import run_folder
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple (NULL
-    lowest).  NULL keys are values."""
+    lowest).  NULL keys are values.
+
+    When every value column is part of the order, the tuple is narrowed down
+    from its last column to its first with plain maxima, which Spark keeps in
+    hash tables; comparing whole tuples would sort all rows by their keys."""
     values = [c for c in df.columns if c not in keys]
+    if set(values) == set(order):
+        for place in reversed(range(len(order))):
+            top = order[place]
+            # each value of top stands in one row of the group, NULL included
+            rest = [F.when(F.max(top).isNull(), F.max(c)).otherwise(F.max_by(c, top)).alias(c) for c in order[place + 1:]]
+            df = df.groupBy(*keys, *order[:place]).agg(F.max(top).alias(top), *rest)
+        return df.select(*keys, *values)
     best = F.max_by(F.struct(*values), F.struct(*order))
     return df.groupBy(*keys).agg(best.alias("_best")).select(*keys, *[F.col("_best." + c).alias(c) for c in values])
 
@@ -66,17 +78,24 @@ class LatestRowTable:
 
     def catch_up(self, source: DataFrame, cutoffs: Sequence[dt.datetime]) -> None:
         """Apply the rows of ``source`` loaded after the recorded progress,
-        one batch per cutoff (rows with clock in (previous, cutoff])."""
+        one batch per cutoff (rows with clock in (previous, cutoff]).
+
+        Several batches are first written apart, so the source is read once
+        and not once per batch."""
         prev = self.applied_through()
-        clock = F.col(self.clock_col)
-        for cut in sorted(cutoffs):
-            if prev is not None and cut <= prev:
-                continue
-            cond = clock <= ntz(cut)
-            if prev is not None:
-                cond = cond & (clock > ntz(prev))
-            self.apply(source.where(cond), cut)
-            prev = cut
+        cuts = sorted(c for c in set(cutoffs) if prev is None or c > prev)
+        if not cuts:
+            return
+        rows = loaded_between(source, self.clock_col, prev, cuts[-1])
+        if len(cuts) == 1:
+            self.apply(rows, cuts[0])
+            return
+        folder = run_folder(self.spark, "loads")
+        rows = rows.withColumn("_load", load_number(self.clock_col, cuts))
+        rows.write.partitionBy("_load").parquet(folder)
+        loads = self.spark.read.schema(rows.schema).parquet(folder)
+        for number, cut in enumerate(cuts):
+            self.apply(loads.where(F.col("_load") == number).select(*source.columns), cut)
 
     def read(self) -> DataFrame:
         finish_replacement(self.spark, self.path, self.partition_col)
@@ -113,6 +132,17 @@ def delivery_table(spark: SparkSession, path: str) -> LatestRowTable:
                           "slice_day", "ingested_at")
 
 
+def loaded_between(df: DataFrame, clock: str, after: dt.datetime | None, through: dt.datetime) -> DataFrame:
+    """Rows loaded after ``after`` (None: since ever) up to ``through``."""
+    rows = df.where(F.col(clock) <= ntz(through))
+    return rows if after is None else rows.where(F.col(clock) > ntz(after))
+
+
+def load_number(clock: str, cutoffs: Sequence[dt.datetime]) -> F.Column:
+    """Place of the first of the ascending ``cutoffs`` that a load time does not exceed."""
+    return F.coalesce(*[F.when(F.col(clock) <= ntz(cut), F.lit(place)) for place, cut in enumerate(cutoffs)])
+
+
 def clock_cutoffs(df: DataFrame, clock: str, step: dt.timedelta) -> list[dt.datetime]:
     """Cutoffs every ``step`` from the first to the last load time."""
     lo, hi = df.select(F.min(clock), F.max(clock)).first()

@@ -24,7 +24,8 @@ def replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
     spark = rows.sparkSession
     finish_replacement(spark, path, partition_col)
     step = uuid.uuid4().hex
-    rows.write.parquet(f"{_pending(path)}/{step}")
+    # rows of a partition come together, or each task would write a file into every partition
+    rows.hint("rebalance", partition_col).write.parquet(f"{_pending(path)}/{step}")
     _apply(spark, path, step, partition_col)
     # made above, in this run, and no longer needed
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{_pending(path)}/{step}")

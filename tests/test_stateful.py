@@ -125,3 +125,10 @@ def test_quarantine_splits_a_table_in_one_pass(spark, scratch, sf01):
     whole = spark.read.parquet(f"{sf01}/revenue_daily.parquet").count()
     assert bad.where("reason is null").isEmpty() and clean.where("reason is not null").isEmpty()
     assert bad.count() > 0 and clean.count() + bad.count() == whole
+
+
+def test_latest_rows_are_found_without_sorting(spark, sf01):
+    source = revenue_line_form(load_tables(spark, sf01).revenue)
+    table = revenue_table(spark, "unused")
+    plan = latest_per_key(source, table.keys, table.order)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
