@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from pushyield import jobs
@@ -127,6 +128,28 @@ def test_quarantine_splits_a_table_in_one_pass(spark, scratch, sf01):
     assert bad.count() > 0 and clean.count() + bad.count() == whole
 
 
+def test_refresh_needs_only_new_rows_and_redoes_a_stopped_run(spark, scratch, monkeypatch):
+    from pushyield.plans import incremental
+    from tests.fixtures import AS_OF, day, del_row, hour, rev_row, tables
+    first, late = rev_row(day(3), "NetA", 1.0), rev_row(day(3), "NetA", 2.0)
+    late = late[:-1] + (late[-1] + dt.timedelta(days=5),)  # loaded five days later
+    old, new = tables(spark, [first], [del_row(hour(day(3)), "NetA", 1000)]), tables(spark, [late], [])
+    lookups = check_lookups(old.widget_buckets, old.age_ranges)
+    path = os.path.join(scratch, "daily")
+    cfg = RunConfig(as_of=AS_OF)
+    refresh_daily_rpm(spark, old, lookups, cfg, path, first[-1] + dt.timedelta(days=2))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(incremental, "_replace_days", stop)
+        with pytest.raises(InterruptedError):
+            refresh_daily_rpm(spark, new, lookups, cfg, path, late[-1])
+    refresh_daily_rpm(spark, new, lookups, cfg, path, late[-1])
+    assert [r["rpm"] for r in read_daily_rpm(spark, path).where("rpm <> 0").collect()] == [3.0]
+
+
 def test_latest_rows_are_found_without_sorting(spark, sf01):
     source = revenue_line_form(load_tables(spark, sf01).revenue)
     table = revenue_table(spark, "unused")
