delivery_hourly_merge: write partitions without sorting each task's rows

Symptom: merging deliveries spilled to disk while loads were split apart and while changed days replaced old ones.
Evidence: Spark sorts a task's rows by partition before a partitioned write, so each task held all rows it read; with 800,000 rows and little memory, splitting the loads alone spilled 23 of 48 MB.
Fix: such writes keep up to 16 files open per task instead, and loads are written in blocks of 8 MB so that open files stay small; the revenue merge and the keyed upserts share this.
Effect: at 1 GB of input CPU 2259 -> 2327 s, shuffle 23.51 -> 23.48 GB, spill 1.73 -> 0.00 GB, read 4.85 -> 4.85 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 940 -> 604 MB; at 6 GB of input CPU 9897 -> 8884 s, shuffle 105.43 -> 105.38 GB, spill 22.72 -> 9.54 GB, read 21.25 -> 21.26 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 872 -> 738 MB; with hot keys, at 1 GB of input CPU 2318 -> 2256 s, shuffle 23.51 -> 23.48 GB, spill 1.73 -> 0.00 GB, read 4.85 -> 4.85 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 940 -> 604 MB.

@@ -21,9 +21,12 @@ from pushyield.config import RunConfig
 from pushyield.functions.markets import ntz
 from pushyield.functions.text import canonical_name, lower_text, rtrim, upper_code
 from pushyield.plans.progress import applied_through, mark_applied, path_exists
-from pushyield.plans.replace import finish_replacement, replace_partitions
+from pushyield.plans.replace import finish_replacement, replace_partitions, unsorted_partitions
 from pushyield.session import run_folder
 
+# A task that writes loads apart buffers about this much of each load.
+LOAD_BLOCK_BYTES = 8 * 1024 * 1024
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple (NULL
@@ -92,7 +95,8 @@ class LatestRowTable:
             return
         folder = run_folder(self.spark, "loads")
         rows = rows.withColumn("_load", load_number(self.clock_col, cuts))
-        rows.write.partitionBy("_load").parquet(folder)
+        with unsorted_partitions(rows.sparkSession):
+            rows.write.partitionBy("_load").option("parquet.block.size", LOAD_BLOCK_BYTES).parquet(folder)
         loads = self.spark.read.schema(rows.schema).parquet(folder)
         for number, cut in enumerate(cuts):
             self.apply(loads.where(F.col("_load") == number).select(*source.columns), cut)

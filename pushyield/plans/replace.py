@@ -9,12 +9,33 @@ table next finishes a step that was left pending, which is safe to repeat.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pushyield.plans.progress import path_exists, read_or_none
 
 
+# Files that a task keeps open at once; Spark sorts only the rows of further partitions.
+OPEN_FILES = 16
+
+
+@contextmanager
+def unsorted_partitions(spark: SparkSession) -> Iterator[None]:
+    """Partitioned writes started inside keep a file open per partition.
+
+    By default Spark sorts the rows of each task by partition before it writes
+    them, which holds all of them in memory or spills them to disk."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _pending(path: str) -> str:
     return path.rstrip("/") + "_pending"
 
@@ -46,6 +67,7 @@ def finish_replacement(spark: SparkSession, path: str, partition_col: str) -> No
 
 
 def _apply(spark: SparkSession, path: str, step: str, partition_col: str) -> None:
-    (spark.read.parquet(f"{_pending(path)}/{step}").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+    with unsorted_partitions(spark):
+        (spark.read.parquet(f"{_pending(path)}/{step}").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
     spark.createDataFrame([(step,)], "step string").write.mode("append").parquet(_pending(path) + "_applied")

@@ -4,15 +4,17 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pushyield import jobs
 from pushyield.config import RunConfig
 from pushyield.operators.lookups import check_lookups
+from pushyield.plans import replace
 from pushyield.plans.allocation_plan import AllocationPlan
 from pushyield.plans.history import backfill_history, read_history
 from pushyield.plans.incremental import read_daily_rpm, refresh_daily_rpm
-from pushyield.plans.merges import clock_cutoffs, delivery_grain_form, delivery_table, latest_per_key
+from pushyield.plans.merges import LatestRowTable, clock_cutoffs, delivery_grain_form, delivery_table, latest_per_key
 from pushyield.plans.merges import revenue_line_form, revenue_table
 from pushyield.sources.tables import load_tables
 from tests.compare import same_rows
@@ -155,3 +157,20 @@ def test_latest_rows_are_found_without_sorting(spark, sf01):
     table = revenue_table(spark, "unused")
     plan = latest_per_key(source, table.keys, table.order)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_merges_write_partitions_without_sorting_rows(spark, scratch, monkeypatch):
+    """Also with more loads and days than files that a task keeps open."""
+    name, seen, partition_by = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.partitionBy
+    before = spark.conf.get(name)
+    monkeypatch.setattr(replace, "OPEN_FILES", 2)
+    monkeypatch.setattr(DataFrameWriter, "partitionBy",
+                        lambda self, *cols: seen.append(int(spark.conf.get(name))) or partition_by(self, *cols))
+    start = dt.datetime(2024, 3, 1)
+    rows = [(f"day {n % 5}", n % 7 or None, n if n % 3 else None, start + dt.timedelta(days=n % 4)) for n in range(400)]
+    source = spark.createDataFrame(rows + rows[:50], "day string, key int, value int, at timestamp_ntz").coalesce(1)
+    table = LatestRowTable(spark, os.path.join(scratch, "t"), ["day", "key"], ["at", "value"], "day", "at")
+    table.catch_up(source, [start + dt.timedelta(days=n) for n in range(4)])
+    expected = latest_per_key(source, table.keys, table.order)
+    assert _same(table.read().select(*source.columns), expected) is None
+    assert seen and min(seen) > 0 and spark.conf.get(name) == before
